@@ -119,7 +119,8 @@ def replay(series: DataFrame, params: DataFrame, keys: Sequence[str] = (), order
 def latest(replayed: DataFrame, keys: Sequence[str] = (), order: str = "ts") -> DataFrame:
     """Last row of every (keys, metric) series."""
     w = Window.partitionBy(*keys, "metric")
-    return replayed.where(F.col(order) == F.max(order).over(w))
+    marked = replayed.withColumn("_last", F.max(order).over(w))
+    return marked.where(F.col(order) == F.col("_last")).drop("_last")
 
 
 def number_text(col: Column, decimals: int = 3) -> Column:
