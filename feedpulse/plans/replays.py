@@ -26,11 +26,10 @@ FINAL_AS_OF = dt.datetime(2024, 4, 5)
 
 POLL_REPLAY_COLUMNS = ["poll_ts", "metric", "ts", "value", "up", "down", "is_alert"]
 
-# Reference SQL (DuckDB) for the default period: every poll rebuilds its series from the rows arrived by then.
-ALERT_POLL_REPLAY_SQL = """
-WITH polls AS (
-  SELECT unnest(generate_series(TIMESTAMP '2024-03-05 00:00:00', TIMESTAMP '2024-04-01 00:00:00',
-                                INTERVAL 15 MINUTE)) AS poll_ts
+# Reference SQL (DuckDB). Every poll rebuilds its series from the rows that had arrived by then;
+# {polls} is a query yielding poll_ts.
+_POLL_VERDICTS_SQL = """
+WITH polls AS ({polls}
 ), f AS (
   SELECT p.poll_ts, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,
          count(DISTINCT e.user_id) AS dau,
@@ -57,11 +56,13 @@ WITH polls AS (
 ), l AS (
   SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN (dau, likes, views, ctr, sent, messenger_users))
 ), s AS (
-  SELECT l.poll_ts, l.metric, l.ts, l.value, c.a FROM l JOIN monitored_metrics c ON c.metric = l.metric AND c.enabled
+  SELECT l.poll_ts, l.metric, l.ts, l.value, c.a, c.label
+  FROM l JOIN monitored_metrics c ON c.metric = l.metric AND c.enabled
 ), q AS (
   SELECT *,
     CASE WHEN count(value) OVER h = 5 THEN quantile_cont(value, 0.25) OVER h END AS q25,
-    CASE WHEN count(value) OVER h = 5 THEN quantile_cont(value, 0.75) OVER h END AS q75
+    CASE WHEN count(value) OVER h = 5 THEN quantile_cont(value, 0.75) OVER h END AS q75,
+    lag(value) OVER (PARTITION BY poll_ts, metric ORDER BY ts) AS prev
   FROM s
   WINDOW h AS (PARTITION BY poll_ts, metric ORDER BY ts ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 ), b AS (
@@ -71,11 +72,67 @@ WITH polls AS (
     max(ts) OVER (PARTITION BY poll_ts, metric) AS last_ts
   FROM q
   WINDOW k AS (PARTITION BY poll_ts, metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+), d AS (
+  SELECT *,
+    CASE WHEN value IS NULL OR up IS NULL OR down IS NULL THEN false ELSE value > up OR value < down END AS is_alert,
+    CASE WHEN value IS NULL OR prev IS NULL OR prev = 0 THEN NULL
+         ELSE round_even(abs(value - prev) * 100.0 / prev * 100, 0) / 100 END AS deviation_pct
+  FROM b WHERE ts = last_ts
+), v AS (
+  SELECT *,
+    CASE WHEN deviation_pct IS NULL THEN 'n/a'
+         ELSE (CASE WHEN value > prev THEN '+' ELSE '-' END)
+              || regexp_replace(printf('%.2f', deviation_pct), '(\\.[0-9])0$', '\\1') || '%' END AS deviation_label
+  FROM d
+)
+"""
+
+_EVERY_POLL = """
+  SELECT unnest(generate_series(TIMESTAMP '2024-03-05 00:00:00', TIMESTAMP '2024-04-01 00:00:00',
+                                INTERVAL 15 MINUTE)) AS poll_ts"""
+
+# Each bucket's closing poll, 15 + 5 minutes after its start, if a feed row had arrived by then.
+_CLOSING_POLLS = """
+  SELECT DISTINCT time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 20 MINUTE AS poll_ts FROM feed_actions
+  WHERE ingested_at <= time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 20 MINUTE
+    AND time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 20 MINUTE <= (SELECT max(ingested_at) FROM feed_actions)"""
+
+ALERT_POLL_REPLAY_SQL = (
+    _POLL_VERDICTS_SQL.format(polls=_EVERY_POLL)
+    + "SELECT poll_ts, metric, ts, value, up, down, is_alert FROM v\n"
 )
-SELECT poll_ts, metric, ts, value, up, down,
-       CASE WHEN value IS NULL OR up IS NULL OR down IS NULL THEN false ELSE value > up OR value < down END AS is_alert
-FROM b WHERE ts = last_ts
+
+ALERT_NOTIFICATIONS_REPLAY_SQL = (
+    _POLL_VERDICTS_SQL.format(polls=_EVERY_POLL)
+    + """, firsts AS (
+  SELECT metric, ts, min(poll_ts) AS first_poll_ts FROM v WHERE is_alert GROUP BY 1, 2
+)
+SELECT v.metric, v.ts, firsts.first_poll_ts, v.label, round_even(v.value * 1000, 0) / 1000 AS value, v.deviation_label
+FROM v JOIN firsts ON v.metric = firsts.metric AND v.ts = firsts.ts AND v.poll_ts = firsts.first_poll_ts
 """
+)
+
+CLOSING_VERDICTS_SQL = (
+    _POLL_VERDICTS_SQL.format(polls=_CLOSING_POLLS)
+    + ", closing AS (SELECT * FROM v WHERE ts = poll_ts - INTERVAL 20 MINUTE)\n"
+)
+
+ALERT_STREAM_JOB_SQL = (
+    CLOSING_VERDICTS_SQL
+    + "SELECT metric, ts, label, round_even(value * 1000, 0) / 1000 AS value, deviation_label FROM closing "
+    "WHERE is_alert\n"
+)
+ALERT_VERDICT_REVISIONS_SQL = (
+    CLOSING_VERDICTS_SQL
+    + ", final AS (\n"
+    + alerting.ANOMALY_REPLAY_SQL.replace("TIMESTAMP '2024-03-31 14:45:00'", "TIMESTAMP '2024-04-05 00:00:00'")
+    + """)
+SELECT c.metric, c.ts, c.value AS value_at_poll, c.is_alert AS is_alert_at_poll,
+       fi.value AS value_final, fi.is_alert AS is_alert_final
+FROM closing c LEFT JOIN final fi ON c.metric = fi.metric AND c.ts = fi.ts
+WHERE fi.ts IS NULL OR c.value IS DISTINCT FROM fi.value OR c.is_alert IS DISTINCT FROM fi.is_alert
+"""
+)
 
 
 def _config(spark: SparkSession, tables_dir: str) -> DataFrame:
