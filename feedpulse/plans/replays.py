@@ -117,11 +117,6 @@ CLOSING_VERDICTS_SQL = (
     + ", closing AS (SELECT * FROM v WHERE ts = poll_ts - INTERVAL 20 MINUTE)\n"
 )
 
-ALERT_STREAM_JOB_SQL = (
-    CLOSING_VERDICTS_SQL
-    + "SELECT metric, ts, label, round_even(value * 1000, 0) / 1000 AS value, deviation_label FROM closing "
-    "WHERE is_alert\n"
-)
 ALERT_VERDICT_REVISIONS_SQL = (
     CLOSING_VERDICTS_SQL
     + ", final AS (\n"

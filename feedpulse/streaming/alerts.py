@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, polls
 from feedpulse.operators.timeframe import midnight
+from feedpulse.plans.replays import CLOSING_VERDICTS_SQL
 from feedpulse.plans.storage import job_folder
 from feedpulse.sources import load_monitored_metrics
 from feedpulse.streaming import state
@@ -35,6 +36,13 @@ from feedpulse.streaming.sources import split_events, stream_events
 CLOSE_DELAY_MINUTES = 5
 STREAM_ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label"]
 
+# Reference SQL (DuckDB): the alerts of every bucket judged at its closing poll, default delay.
+ALERT_STREAM_JOB_SQL = (
+    CLOSING_VERDICTS_SQL
+    + "SELECT metric, ts, label, round_even(value * 1000, 0) / 1000 AS value, deviation_label FROM closing "
+    "WHERE is_alert\n"
+)
+
 
 def _config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.enabled_metrics(load_monitored_metrics(spark, tables_dir))

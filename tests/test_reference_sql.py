@@ -1,0 +1,55 @@
+"""Each query with reference SQL returns exactly what DuckDB computes from that SQL."""
+
+import pytest
+
+from feedpulse.plans import alerting, daily, replays, reports, validation
+from feedpulse.streaming import alerts, metrics
+from tests.conftest import duck, rows_of, sql_rows
+
+CASES = [
+    (daily.feed_metrics_yesterday, daily.FEED_METRICS_YESTERDAY_SQL),
+    (daily.feed_metrics_day_before, daily.FEED_METRICS_DAY_BEFORE_SQL),
+    (daily.feed_metrics_7d, daily.FEED_METRICS_7D_SQL),
+    (daily.feed_metrics_history, daily.FEED_METRICS_HISTORY_SQL),
+    (daily.feed_user_days, daily.FEED_USER_DAYS_SQL),
+    (daily.messenger_senders, daily.MESSENGER_SENDERS_SQL),
+    (daily.dau_feed_and_messenger, daily.DAU_FEED_AND_MESSENGER_SQL),
+    (daily.dau_feed_only, daily.DAU_FEED_ONLY_SQL),
+    (daily.daily_message_metrics, daily.DAILY_MESSAGE_METRICS_SQL),
+    (daily.feed_messenger_user_ratio, daily.FEED_MESSENGER_USER_RATIO_SQL),
+    (daily.feed_messenger_event_ratio, daily.FEED_MESSENGER_EVENT_RATIO_SQL),
+    (daily.feed_events_per_user, daily.FEED_EVENTS_PER_USER_SQL),
+    (daily.messages_per_user, daily.MESSAGES_PER_USER_SQL),
+    (daily.feed_metrics_7d_by_os, daily.FEED_METRICS_7D_BY_OS_SQL),
+    (daily.feed_metrics_7d_by_source, daily.FEED_METRICS_7D_BY_SOURCE_SQL),
+    (daily.feed_metrics_7d_by_country, daily.FEED_METRICS_7D_BY_COUNTRY_SQL),
+    (daily.audience_overlap_by_country, daily.AUDIENCE_OVERLAP_BY_COUNTRY_SQL),
+    (alerting.intraday_metrics, alerting.INTRADAY_METRICS_SQL),
+    (alerting.intraday_messenger_users, alerting.INTRADAY_MESSENGER_USERS_SQL),
+    (alerting.intraday_metrics_history, alerting.INTRADAY_METRICS_HISTORY_SQL),
+    (alerting.intraday_metrics_by_os, alerting.INTRADAY_METRICS_BY_OS_SQL),
+    (alerting.missing_buckets, alerting.MISSING_BUCKETS_SQL),
+    (alerting.metric_series_long, alerting.METRIC_SERIES_LONG_SQL),
+    (alerting.iqr_bands, alerting.IQR_BANDS_SQL),
+    (alerting.anomaly_latest, alerting.ANOMALY_LATEST_SQL),
+    (alerting.anomaly_replay, alerting.ANOMALY_REPLAY_SQL),
+    (alerting.metric_deviation, alerting.METRIC_DEVIATION_SQL),
+    (reports.feed_chart_series, reports.FEED_CHART_SERIES_SQL),
+    (reports.daily_change_history, reports.DAILY_CHANGE_HISTORY_SQL),
+    (validation.event_validation_summary, validation.EVENT_VALIDATION_SUMMARY_SQL),
+    (replays.alert_poll_replay, replays.ALERT_POLL_REPLAY_SQL),
+    (replays.alert_notifications_replay, replays.ALERT_NOTIFICATIONS_REPLAY_SQL),
+    (replays.alert_verdict_revisions, replays.ALERT_VERDICT_REVISIONS_SQL),
+    (alerts.alert_stream_job, alerts.ALERT_STREAM_JOB_SQL),
+    (metrics.intraday_metrics_stream, metrics.INTRADAY_METRICS_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+    tables_dir = f"{data_dir}/{folder}"
+    got = rows_of(query(spark, tables_dir))
+    want = sql_rows(duck(tables_dir), sql)
+    assert got, "an empty result proves nothing"
+    assert got == want
