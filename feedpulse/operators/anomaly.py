@@ -46,10 +46,23 @@ def detector_params(spark, metrics: Sequence[str], a: float, n: int) -> DataFram
     return spark.createDataFrame([(m, float(a), int(n)) for m in metrics], "metric string, a double, n int")
 
 
-def _frame_sizes(params: DataFrame) -> list[int]:
-    # Window frame bounds must be literals, so the distinct history lengths of
-    # the configuration (one value in practice) are read once at plan time.
-    return sorted({int(r[0]) for r in params.select("n").distinct().collect()})
+# Configuration tables are broadcast only up to this many rows; above it they join like any table.
+CONFIG_BROADCAST_ROWS = 10_000
+
+
+def _config_shape(params: DataFrame) -> tuple[list[int], bool]:
+    """Distinct history lengths of a configuration and whether it is small enough to broadcast.
+
+    Window frame bounds must be literals, so the lengths (one value in
+    practice) are read at plan time; the same small job measures the table.
+    """
+    row = params.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("n").alias("sizes")).first()
+    return sorted(int(n) for n in row["sizes"]), row["rows"] <= CONFIG_BROADCAST_ROWS
+
+
+def sized_side(config: DataFrame) -> DataFrame:
+    """``config`` hinted for broadcast when its measured row count is within the limit."""
+    return F.broadcast(config) if config.count() <= CONFIG_BROADCAST_ROWS else config
 
 
 def bands(
@@ -62,13 +75,14 @@ def bands(
     """Add ``q25, q75, iqr, up, down``, the previous value and the deviation from it.
 
     ``series`` holds ``keys..., metric, <order>, value``; ``params`` holds
-    ``metric, a, n`` and restricts the metrics judged. ``params`` is a small
-    configuration table, so it is broadcast.
+    ``metric, a, n`` and restricts the metrics judged. ``params`` is a
+    configuration table; it is broadcast when measured small.
     """
     parts = []
-    for n in _frame_sizes(params) or [1]:
+    sizes, small = _config_shape(params)
+    for n in sizes or [1]:
         cfg = params.where(F.col("n") == n).select("metric", "a")
-        s = series.join(F.broadcast(cfg), "metric")
+        s = series.join(F.broadcast(cfg) if small else cfg, "metric")
         w = Window.partitionBy(*keys, "metric").orderBy(order)
         history = w.rowsBetween(-n, -1)
         full = F.count("value").over(history) == n
@@ -132,7 +146,7 @@ def number_text(col: Column, decimals: int = 3) -> Column:
 
 def alert_rows(judged_latest: DataFrame, config: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per alerting latest verdict: label, value (3 decimals), deviation label and caption."""
-    labels = F.broadcast(config.select("metric", "label"))
+    labels = sized_side(config.select("metric", "label"))
     hits = judged_latest.where(F.col("is_alert")).join(labels, "metric")
     value = round_even(F.col("value"), 3)
     caption = F.format_string(

@@ -225,7 +225,7 @@ def first_alerts(judged: DataFrame, config: DataFrame) -> DataFrame:
     first = hits.groupBy("metric", "ts").agg(
         F.min_by(F.struct("poll_ts", "value", "deviation_label"), F.col("poll_ts")).alias("_first")
     )
-    labels = F.broadcast(config.select("metric", "label"))
+    labels = anomaly.sized_side(config.select("metric", "label"))
     return first.join(labels, "metric").select(
         "metric",
         "ts",

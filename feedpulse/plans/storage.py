@@ -17,8 +17,12 @@ PACKAGE_FOLDER = "feedpulse"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; fails when the cluster names none.
+
+    ``spark.checkpoint.dir`` is read first; a folder set on the context with
+    ``setCheckpointDir`` is the fallback.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs publish tables and keep streaming "
