@@ -153,6 +153,112 @@ FROM g
 """
 
 
+_OS_HISTORY_SQL = INTRADAY_METRICS_BY_OS_SQL.replace(
+    "time >= TIMESTAMP '2024-03-26 00:00:00' AND time < TIMESTAMP '2024-03-27 19:45:00'",
+    "time < TIMESTAMP '2024-03-31 14:45:00'",
+)
+
+ANOMALY_REPLAY_BY_OS_SQL = (
+    _DETECTOR_SQL.replace("PARTITION BY metric", "PARTITION BY os, metric")
+    .replace("SELECT l.metric, l.ts", "SELECT l.os, l.metric, l.ts")
+    .format(
+        long=f"""
+SELECT os, metric, ts, value FROM (
+  SELECT os, ts, CAST(dau AS DOUBLE) AS dau, CAST(likes AS DOUBLE) AS likes, CAST(views AS DOUBLE) AS views,
+         CAST(ctr AS DOUBLE) AS ctr, CAST(sent AS DOUBLE) AS sent
+  FROM ({_OS_HISTORY_SQL})
+) UNPIVOT INCLUDE NULLS (value FOR metric IN (dau, likes, views, ctr, sent))
+""",
+        ahead="CURRENT ROW",
+    )
+    + "SELECT os, metric, ts, value, up, down, is_alert FROM v\n"
+)
+
+# The daily detector runs on the daily feed metrics with a = 5 and n = 5 for every metric.
+DAILY_ANOMALY_REPLAY_SQL = """
+WITH d AS (
+  SELECT CAST(time AS DATE) AS day,
+         CAST(count(DISTINCT user_id) AS DOUBLE) AS dau,
+         CAST(count(*) FILTER (WHERE action = 'view') AS DOUBLE) AS views,
+         CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) AS likes,
+         round_even(1000.0 * (count(*) FILTER (WHERE action = 'like'))
+                    / nullif(count(*) FILTER (WHERE action = 'view'), 0), 0) / 1000 AS ctr
+  FROM feed_actions
+  WHERE time < TIMESTAMP '2024-03-31 00:00:00'
+  GROUP BY 1
+), s AS (
+  SELECT day, metric, value, 5.0 AS a FROM d UNPIVOT INCLUDE NULLS (value FOR metric IN (dau, views, likes, ctr))
+), q AS (
+  SELECT *,
+    CASE WHEN count(value) OVER h = 5 THEN quantile_cont(value, 0.25) OVER h END AS q25,
+    CASE WHEN count(value) OVER h = 5 THEN quantile_cont(value, 0.75) OVER h END AS q75
+  FROM s
+  WINDOW h AS (PARTITION BY metric ORDER BY day ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+), b AS (
+  SELECT *,
+    avg(q75 + a * (q75 - q25)) OVER k AS up,
+    avg(q25 - a * (q75 - q25)) OVER k AS down
+  FROM q
+  WINDOW k AS (PARTITION BY metric ORDER BY day ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT metric, day, value, up, down,
+       CASE WHEN value IS NULL OR up IS NULL OR down IS NULL THEN false ELSE value > up OR value < down END AS is_alert
+FROM b
+"""
+
+# Alert rows: the latest verdicts that alert, with label, rounded value, deviation label and caption.
+_ALERT_ROWS_SQL = """
+, hits AS (
+  SELECT {vkeys}v.metric, v.ts, c.label, round_even(v.value * 1000, 0) / 1000 AS value, v.prev, v.value AS raw
+  FROM v JOIN monitored_metrics c ON c.metric = v.metric
+  WHERE v.ts = v.last_ts AND v.is_alert
+), labelled AS (
+  SELECT *,
+    CASE WHEN raw IS NULL OR prev IS NULL OR prev = 0 THEN 'n/a'
+         ELSE (CASE WHEN raw > prev THEN '+' ELSE '-' END)
+              || regexp_replace(printf('%.2f', round_even(abs(raw - prev) * 100.0 / prev * 100, 0) / 100),
+                                '(\\.[0-9])0$', '\\1') || '%' END AS deviation_label
+  FROM hits
+)
+SELECT {keys}metric, ts, label, value, deviation_label{caption}
+FROM labelled
+"""
+
+_CAPTION_SQL = """,
+  printf('%s is outside its expected range at %s: %s (%s against the previous bucket)',
+         label, strftime(ts, '%Y-%m-%d %H:%M'),
+         regexp_replace(regexp_replace(printf('%.3f', value), '0+$', ''), '\\.$', ''),
+         deviation_label) AS caption"""
+
+ALERTS_SQL = _DETECTOR_SQL.format(long=METRIC_SERIES_LONG_SQL, ahead="CURRENT ROW") + _ALERT_ROWS_SQL.format(
+    vkeys="", keys="", caption=_CAPTION_SQL
+)
+
+ALERTS_BY_OS_SQL = (
+    _DETECTOR_SQL.replace("PARTITION BY metric", "PARTITION BY os, metric")
+    .replace("SELECT l.metric, l.ts", "SELECT l.os, l.metric, l.ts")
+    .format(
+        long=f"""
+SELECT os, metric, ts, value FROM (
+  SELECT os, ts, CAST(dau AS DOUBLE) AS dau, CAST(likes AS DOUBLE) AS likes, CAST(views AS DOUBLE) AS views,
+         CAST(ctr AS DOUBLE) AS ctr, CAST(sent AS DOUBLE) AS sent
+  FROM ({INTRADAY_METRICS_BY_OS_SQL})
+) UNPIVOT INCLUDE NULLS (value FOR metric IN (dau, likes, views, ctr, sent))
+""",
+        ahead="CURRENT ROW",
+    )
+    + _ALERT_ROWS_SQL.format(vkeys="v.os, ", keys="os, ", caption="")
+)
+
+ALERT_CHART_SERIES_SQL = (
+    _DETECTOR_SQL.format(long=METRIC_SERIES_LONG_SQL, ahead="2 FOLLOWING")
+    + ", latest AS (\n"
+    + ANOMALY_LATEST_SQL
+    + """)
+SELECT metric, ts, value, up, down FROM v WHERE metric IN (SELECT metric FROM latest WHERE is_alert)
+"""
+)
+
 def _events(spark: SparkSession, tables_dir: str):
     return load_feed_actions(spark, tables_dir), load_message_actions(spark, tables_dir)
 

@@ -34,6 +34,11 @@ CASES = [
     (alerting.anomaly_latest, alerting.ANOMALY_LATEST_SQL),
     (alerting.anomaly_replay, alerting.ANOMALY_REPLAY_SQL),
     (alerting.metric_deviation, alerting.METRIC_DEVIATION_SQL),
+    (alerting.anomaly_replay_by_os, alerting.ANOMALY_REPLAY_BY_OS_SQL),
+    (alerting.daily_anomaly_replay, alerting.DAILY_ANOMALY_REPLAY_SQL),
+    (alerting.alerts, alerting.ALERTS_SQL),
+    (alerting.alerts_by_os, alerting.ALERTS_BY_OS_SQL),
+    (alerting.alert_chart_series, alerting.ALERT_CHART_SERIES_SQL),
     (reports.feed_chart_series, reports.FEED_CHART_SERIES_SQL),
     (reports.daily_change_history, reports.DAILY_CHANGE_HISTORY_SQL),
     (validation.event_validation_summary, validation.EVENT_VALIDATION_SUMMARY_SQL),
