@@ -57,6 +57,108 @@ FROM p
 """
 
 
+# Yesterday (2024-03-30) and the day before, for the default evaluation instant.
+_TWO_DAYS_SQL = """
+WITH d AS (
+  SELECT CAST(time AS DATE) AS day,
+         count(DISTINCT user_id) AS dau,
+         count(*) FILTER (WHERE action = 'view') AS views,
+         count(*) FILTER (WHERE action = 'like') AS likes,
+         round_even(1000.0 * (count(*) FILTER (WHERE action = 'like'))
+                    / nullif(count(*) FILTER (WHERE action = 'view'), 0), 0) / 1000 AS ctr
+  FROM feed_actions
+  WHERE time >= TIMESTAMP '2024-03-29 00:00:00' AND time < TIMESTAMP '2024-03-31 00:00:00'
+  GROUP BY 1
+), cur AS (SELECT * FROM d WHERE day = DATE '2024-03-30'
+), old AS (SELECT * FROM d WHERE day = DATE '2024-03-29'
+), pair AS (
+  SELECT DATE '2024-03-30' AS day,
+         c.dau, c.views, c.likes, c.ctr, o.dau AS dau_prev, o.views AS views_prev, o.likes AS likes_prev,
+         o.ctr AS ctr_prev
+  FROM (SELECT 1 AS k) one LEFT JOIN cur c ON true LEFT JOIN old o ON true
+)
+"""
+
+_COUNT_PAIRS_SQL = """, rows AS (
+  SELECT day, 'dau' AS metric, dau AS value, dau_prev AS prev FROM pair
+  UNION ALL SELECT day, 'views', views, views_prev FROM pair
+  UNION ALL SELECT day, 'likes', likes, likes_prev FROM pair
+)
+"""
+
+_CTR_PAIRS_SQL = """, rows AS (SELECT day, 'ctr' AS metric, ctr AS value, ctr_prev AS prev FROM pair)
+"""
+
+# Signed rule: r = 100 (value - prev) / prev; up above 10, down below -10.
+_SYMMETRIC_SQL = """
+SELECT day, metric, value, prev,
+       CASE WHEN value IS NULL OR prev IS NULL OR prev = 0 THEN 'undefined'
+            WHEN r > 10 THEN 'up' WHEN r < -10 THEN 'down' ELSE 'unchanged' END AS status,
+       CASE WHEN value IS NULL OR prev IS NULL OR prev = 0 THEN NULL ELSE round_even(r * 100, 0) / 100 END AS pct
+FROM (SELECT *, CAST(100 * (value - prev) AS DOUBLE) / nullif(CAST(prev AS DOUBLE), 0) AS r FROM rows)
+"""
+
+# Original count rule: floor(100 (value - prev) / value) > 10, a fall never shows.
+_COUNT_COMPAT_SQL = """
+SELECT day, metric, value, prev, status,
+       CASE WHEN status = 'up'
+            THEN round_even(CAST(100 * (value - prev) AS DOUBLE) / CAST(value AS DOUBLE) * 100, 0) / 100 END AS pct
+FROM (
+  SELECT *, CASE WHEN value IS NULL OR prev IS NULL OR value = 0 THEN 'undefined'
+                 WHEN 100 * (value - prev) >= 11 * value THEN 'up' ELSE 'unchanged' END AS status
+  FROM rows
+)
+"""
+
+# Original CTR rule on truncated 4- and 2-decimal values, both directions.
+_CTR_COMPAT_SQL = """
+SELECT day, metric, value, prev, status,
+       CASE WHEN status IN ('up', 'down')
+            THEN round_even(100.0 * abs(value - prev) / value * 100, 0) / 100 END AS pct
+FROM (
+  SELECT *, CASE WHEN value IS NULL OR prev IS NULL OR k = 0 THEN 'undefined'
+                 WHEN abs(floor(CAST(c - q AS DOUBLE) / CAST(k AS DOUBLE))) > 10 AND value > prev THEN 'up'
+                 WHEN abs(floor(CAST(c - q AS DOUBLE) / CAST(k AS DOUBLE))) > 10 AND value < prev THEN 'down'
+                 ELSE 'unchanged' END AS status
+  FROM (SELECT *, CAST(trunc(value * 10000.0) AS BIGINT) AS c, CAST(trunc(prev * 10000.0) AS BIGINT) AS q,
+               CAST(trunc(value * 100.0) AS BIGINT) AS k FROM rows)
+)
+"""
+
+COUNT_CHANGE_SYMMETRIC_SQL = _TWO_DAYS_SQL + _COUNT_PAIRS_SQL + _SYMMETRIC_SQL
+COUNT_CHANGE_COMPAT_SQL = _TWO_DAYS_SQL + _COUNT_PAIRS_SQL + _COUNT_COMPAT_SQL
+CTR_CHANGE_SYMMETRIC_SQL = _TWO_DAYS_SQL + _CTR_PAIRS_SQL + _SYMMETRIC_SQL
+CTR_CHANGE_COMPAT_SQL = _TWO_DAYS_SQL + _CTR_PAIRS_SQL + _CTR_COMPAT_SQL
+
+
+def _symmetric_columns(m: str) -> str:
+    r = f"(CAST(100 * ({m} - {m}_prev) AS DOUBLE) / nullif(CAST({m}_prev AS DOUBLE), 0))"
+    undefined = f"{m} IS NULL OR {m}_prev IS NULL OR {m}_prev = 0"
+    return (
+        f"CASE WHEN {undefined} THEN 'undefined' WHEN {r} > 10 THEN 'up' WHEN {r} < -10 THEN 'down' "
+        f"ELSE 'unchanged' END AS {m}_status,\n"
+        f"  CASE WHEN {undefined} THEN NULL ELSE round_even({r} * 100, 0) / 100 END AS {m}_pct"
+    )
+
+
+def _caption_part(m: str) -> str:
+    return (
+        f"coalesce(CAST({m} AS VARCHAR), 'n/a'), "
+        f"{m}_status || CASE WHEN {m}_pct IS NOT NULL THEN ', ' || CAST({m}_pct AS VARCHAR) || '%' ELSE '' END"
+    )
+
+
+FEED_REPORT_SQL = (
+    _TWO_DAYS_SQL
+    + ", s AS (\n  SELECT day, dau, views, likes, ctr,\n  "
+    + ",\n  ".join(_symmetric_columns(m) for m in ("dau", "views", "likes", "ctr"))
+    + "\n  FROM pair\n)\n"
+    + "SELECT *, printf('Feed report for %s. Active users: %s (%s). Views: %s (%s). Likes: %s (%s). CTR: %s (%s).', "
+    + "strftime(day, '%Y-%m-%d'), "
+    + ", ".join(_caption_part(m) for m in ("dau", "views", "likes", "ctr"))
+    + ") AS caption FROM s\n"
+)
+
 def _report_day_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime, rule: str) -> DataFrame:
     y = as_datetime(as_of).date() - dt.timedelta(days=1)
     feed = load_feed_actions(spark, tables_dir)

@@ -40,6 +40,11 @@ CASES = [
     (alerting.alerts_by_os, alerting.ALERTS_BY_OS_SQL),
     (alerting.alert_chart_series, alerting.ALERT_CHART_SERIES_SQL),
     (reports.feed_chart_series, reports.FEED_CHART_SERIES_SQL),
+    (reports.count_change_symmetric, reports.COUNT_CHANGE_SYMMETRIC_SQL),
+    (reports.count_change_compat, reports.COUNT_CHANGE_COMPAT_SQL),
+    (reports.ctr_change_symmetric, reports.CTR_CHANGE_SYMMETRIC_SQL),
+    (reports.ctr_change_compat, reports.CTR_CHANGE_COMPAT_SQL),
+    (reports.feed_report, reports.FEED_REPORT_SQL),
     (reports.daily_change_history, reports.DAILY_CHANGE_HISTORY_SQL),
     (validation.event_validation_summary, validation.EVENT_VALIDATION_SUMMARY_SQL),
     (replays.alert_poll_replay, replays.ALERT_POLL_REPLAY_SQL),
