@@ -27,6 +27,7 @@ from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, audience, daily, intraday, reports
 from feedpulse.operators.timeframe import as_date, as_datetime, floor_bucket, midnight, report_days
 from feedpulse.plans import alerting
+from feedpulse.plans import reports as report_queries
 from feedpulse.plans.defaults import (
     ALERT_AS_OF,
     BACKFILL_FIRST_DAY,
@@ -46,6 +47,80 @@ ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label", "caption"]
 REPORT_TABLE_COLUMNS = ["section", "metric", "series_day", "value", "status", "pct", "caption", "report", "day"]
 
 
+# Reference SQL (DuckDB) for the rows the jobs return at their default parameters.
+FEED_REPORT_JOB_SQL = (
+    "SELECT day, dau, views, likes, ctr, dau_status, views_status, likes_status, ctr_status, caption FROM (\n"
+    + report_queries.FEED_REPORT_SQL
+    + ")\n"
+)
+
+APP_REPORT_JOB_SQL = (
+    report_queries.APP_DAILY_SQL_TEMPLATE.format(
+        cutoff="TIMESTAMP '2024-03-31 14:50:00'",
+        start="TIMESTAMP '2024-03-30 00:00:00'",
+        end="TIMESTAMP '2024-03-31 00:00:00'",
+        member="s.first_sent IS NOT NULL",
+    )
+    + """, row AS (
+  SELECT DATE '2024-03-30' AS day, coalesce(a.dau_both, 0) AS dau_both, coalesce(a.dau_feed_only, 0) AS dau_feed_only,
+         a.user_ratio, a.event_ratio, a.feed_per_user, a.messages_per_user
+  FROM (SELECT 1 AS k) one LEFT JOIN aligned a ON a.day = DATE '2024-03-30'
+)
+SELECT *, """
+    + report_queries.APP_CAPTION_SQL
+    + " AS caption FROM row\n"
+)
+
+# Every day from 2024-03-05 to 2024-03-31, each with the membership known at 11:00 the next morning.
+APP_REPORT_BACKFILL_SQL = (
+    report_queries.APP_DAILY_SQL_TEMPLATE.format(
+        cutoff="TIMESTAMP '2024-04-01 11:00:00'",
+        start="TIMESTAMP '2024-03-05 00:00:00'",
+        end="TIMESTAMP '2024-04-01 00:00:00'",
+        member="coalesce(s.first_sent < CAST(fu.day AS TIMESTAMP) + INTERVAL 35 HOUR, false)",
+    )
+    + """, spine AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-03-05', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+), row AS (
+  SELECT spine.day, coalesce(a.dau_both, 0) AS dau_both, coalesce(a.dau_feed_only, 0) AS dau_feed_only,
+         a.user_ratio, a.event_ratio, a.feed_per_user, a.messages_per_user
+  FROM spine LEFT JOIN aligned a ON a.day = spine.day
+)
+SELECT *, """
+    + report_queries.APP_CAPTION_SQL
+    + " AS caption FROM row\n"
+)
+
+FEED_REPORT_BACKFILL_SQL = """
+WITH d AS (
+  SELECT CAST(time AS DATE) AS day,
+         count(DISTINCT user_id) AS dau,
+         count(*) FILTER (WHERE action = 'view') AS views,
+         count(*) FILTER (WHERE action = 'like') AS likes,
+         round_even(1000.0 * (count(*) FILTER (WHERE action = 'like'))
+                    / nullif(count(*) FILTER (WHERE action = 'view'), 0), 0) / 1000 AS ctr
+  FROM feed_actions
+  WHERE time >= TIMESTAMP '2024-03-04 00:00:00' AND time < TIMESTAMP '2024-04-01 00:00:00'
+  GROUP BY 1
+), spine AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-03-05', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+), pair AS (
+  SELECT spine.day, c.dau, c.views, c.likes, c.ctr,
+         o.dau AS dau_prev, o.views AS views_prev, o.likes AS likes_prev, o.ctr AS ctr_prev
+  FROM spine LEFT JOIN d c ON c.day = spine.day LEFT JOIN d o ON o.day = spine.day - INTERVAL 1 DAY
+)"""
+
+FEED_REPORT_BACKFILL_SQL = FEED_REPORT_JOB_SQL.replace(
+    report_queries.FEED_REPORT_SQL[: report_queries.FEED_REPORT_SQL.index(", s AS (")], FEED_REPORT_BACKFILL_SQL
+)
+
+INTRADAY_METRICS_BACKFILL_SQL = alerting.INTRADAY_METRICS_SQL.replace(
+    "time >= TIMESTAMP '2024-03-26 00:00:00' AND time < TIMESTAMP '2024-03-27 19:45:00'",
+    "time >= TIMESTAMP '2024-03-04 00:00:00' AND time < TIMESTAMP '2024-03-31 00:00:00'",
+)
+
+ALERT_JOB_SQL = alerting.ALERTS_SQL
+
 def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     # Published partitions are small (one report day, one bucket date), so each is written as one file.
     (

@@ -159,6 +159,65 @@ FEED_REPORT_SQL = (
     + ") AS caption FROM s\n"
 )
 
+# The six app metrics per day with a feed or message row in [{start}, {end}); {member} decides, per feed
+# user-day with the user's first send time s.first_sent, whether the user counts as a sender.
+APP_DAILY_SQL_TEMPLATE = """
+WITH senders AS (
+  SELECT user_id, min(time) AS first_sent FROM message_actions
+  WHERE user_id IS NOT NULL AND time < {cutoff} GROUP BY 1
+), fu AS (
+  SELECT CAST(time AS DATE) AS day, user_id, count(*) AS events FROM feed_actions
+  WHERE time >= {start} AND time < {end} GROUP BY 1, 2
+), fd AS (
+  SELECT fu.day, count(fu.user_id) AS users,
+         coalesce(sum(fu.events) FILTER (WHERE fu.user_id IS NOT NULL), 0) AS events,
+         count(*) FILTER (WHERE fu.user_id IS NOT NULL AND {member}) AS dau_both,
+         count(*) FILTER (WHERE fu.user_id IS NOT NULL AND NOT ({member})) AS dau_feed_only
+  FROM fu LEFT JOIN senders s ON s.user_id = fu.user_id
+  GROUP BY 1
+), md AS (
+  SELECT CAST(time AS DATE) AS day, count(DISTINCT user_id) AS users, count(user_id) AS events
+  FROM message_actions WHERE time >= {start} AND time < {end} GROUP BY 1
+), aligned AS (
+  SELECT coalesce(fd.day, md.day) AS day,
+         coalesce(fd.dau_both, 0) AS dau_both, coalesce(fd.dau_feed_only, 0) AS dau_feed_only,
+         round_even(1000.0 * fd.users / nullif(md.users, 0), 0) / 1000 AS user_ratio,
+         round_even(1000.0 * fd.events / nullif(md.events, 0), 0) / 1000 AS event_ratio,
+         round_even(1000.0 * fd.events / nullif(fd.users, 0), 0) / 1000 AS feed_per_user,
+         round_even(1000.0 * md.events / nullif(md.users, 0), 0) / 1000 AS messages_per_user
+  FROM fd FULL JOIN md ON fd.day = md.day
+)
+"""
+
+APP_CAPTION_SQL = """printf('App report for %s. Feed users who also message: %s. Feed-only users: %s. '
+       || 'Feed users per messenger user: %s. Feed events per message: %s. '
+       || 'Feed events per user: %s. Messages per user: %s.',
+       strftime(day, '%Y-%m-%d'), CAST(dau_both AS VARCHAR), CAST(dau_feed_only AS VARCHAR),
+       coalesce(CAST(user_ratio AS VARCHAR), 'n/a'), coalesce(CAST(event_ratio AS VARCHAR), 'n/a'),
+       coalesce(CAST(feed_per_user AS VARCHAR), 'n/a'), coalesce(CAST(messages_per_user AS VARCHAR), 'n/a'))"""
+
+_APP_WEEK_SQL = APP_DAILY_SQL_TEMPLATE.format(
+    cutoff="TIMESTAMP '2024-03-31 14:50:00'",
+    start="TIMESTAMP '2024-03-24 00:00:00'",
+    end="TIMESTAMP '2024-03-31 00:00:00'",
+    member="s.first_sent IS NOT NULL",
+)
+
+APP_REPORT_SQL = (
+    _APP_WEEK_SQL
+    + f"SELECT *, {APP_CAPTION_SQL} AS caption FROM aligned WHERE day = (SELECT max(day) FROM aligned)\n"
+)
+
+APP_CHART_SERIES_SQL = (
+    _APP_WEEK_SQL
+    + """SELECT metric, day, value FROM (
+  SELECT day, CAST(dau_both AS DOUBLE) AS dau_both, CAST(dau_feed_only AS DOUBLE) AS dau_feed_only,
+         user_ratio, event_ratio, feed_per_user, messages_per_user FROM aligned
+) UNPIVOT INCLUDE NULLS (value FOR metric IN
+  (dau_both, dau_feed_only, user_ratio, event_ratio, feed_per_user, messages_per_user))
+"""
+)
+
 def _report_day_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime, rule: str) -> DataFrame:
     y = as_datetime(as_of).date() - dt.timedelta(days=1)
     feed = load_feed_actions(spark, tables_dir)

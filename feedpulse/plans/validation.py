@@ -64,6 +64,20 @@ SELECT 'message_actions' AS table_name, issue, rows FROM mc
 LATE_AFTER_CLOSE_MINUTES = 5
 
 
+# Reference SQL (DuckDB) for the validated loads.
+FEED_ACTIONS_LOAD_SQL = """
+SELECT user_id, post_id, action, time, ingested_at, os, source,
+       time IS NULL OR time > ingested_at + INTERVAL 5 MINUTE OR time < ingested_at - INTERVAL 30 DAY AS bad_time,
+       action IS NULL OR action NOT IN ('view', 'like') AS bad_action
+FROM feed_actions
+"""
+
+MESSAGE_ACTIONS_LOAD_SQL = """
+SELECT user_id, reciever_id AS receiver_id, time, ingested_at, os, source,
+       time IS NULL OR time > ingested_at + INTERVAL 5 MINUTE OR time < ingested_at - INTERVAL 30 DAY AS bad_time
+FROM message_actions
+"""
+
 def feed_actions_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed feed actions with ``bad_time`` and ``bad_action`` flags; fails on a schema mismatch."""
     return flag_feed_rows(load_feed_actions(spark, tables_dir))

@@ -63,3 +63,14 @@ def test_report_rerun_replaces_its_partition(spark, sf001, out_dir):
     assert a and a == b
     table = spark.read.parquet(f"{out_dir}/report_table")
     assert table.where("section = 'caption'").count() == 1
+
+
+def test_approximate_users_stay_within_the_sketch_error(spark, data_dir):
+    for folder in ("sf0.01", "sf0.1"):
+        tables = f"{data_dir}/{folder}"
+        exact = {r["day"]: r["dau"] for r in daily.feed_metrics_7d(spark, tables).collect()}
+        approx = {r["day"]: r["dau_estimate"] for r in daily.feed_dau_approx(spark, tables).collect()}
+        assert set(exact) == set(approx) and exact
+        for day, users in exact.items():
+            # Four standard errors of a 1% sketch.
+            assert abs(approx[day] - users) <= 0.04 * users + 1

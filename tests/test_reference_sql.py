@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedpulse.plans import alerting, daily, replays, reports, validation
+from feedpulse.plans import alerting, daily, jobs, replays, reports, validation
 from feedpulse.streaming import alerts, metrics
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -45,6 +45,16 @@ CASES = [
     (reports.ctr_change_symmetric, reports.CTR_CHANGE_SYMMETRIC_SQL),
     (reports.ctr_change_compat, reports.CTR_CHANGE_COMPAT_SQL),
     (reports.feed_report, reports.FEED_REPORT_SQL),
+    (reports.app_report, reports.APP_REPORT_SQL),
+    (reports.app_chart_series, reports.APP_CHART_SERIES_SQL),
+    (jobs.feed_report_job, jobs.FEED_REPORT_JOB_SQL),
+    (jobs.app_report_job, jobs.APP_REPORT_JOB_SQL),
+    (jobs.feed_report_backfill, jobs.FEED_REPORT_BACKFILL_SQL),
+    (jobs.app_report_backfill, jobs.APP_REPORT_BACKFILL_SQL),
+    (jobs.intraday_metrics_backfill, jobs.INTRADAY_METRICS_BACKFILL_SQL),
+    (jobs.alert_job, jobs.ALERT_JOB_SQL),
+    (validation.feed_actions_load, validation.FEED_ACTIONS_LOAD_SQL),
+    (validation.message_actions_load, validation.MESSAGE_ACTIONS_LOAD_SQL),
     (reports.daily_change_history, reports.DAILY_CHANGE_HISTORY_SQL),
     (validation.event_validation_summary, validation.EVENT_VALIDATION_SUMMARY_SQL),
     (replays.alert_poll_replay, replays.ALERT_POLL_REPLAY_SQL),
