@@ -132,12 +132,21 @@ def state_at_polls(counts: DataFrame, users: DataFrame, polls: DataFrame) -> Dat
     Returns ``poll_ts, ts, feed_rows, dau, likes, views, ctr, sent,
     messenger_users`` for buckets holding at least one visible feed row.
     """
-    zero = F.lit(0).cast("long")
+    return state_from_increments(counts, new_user_counts(users), polls)
+
+
+def new_user_counts(users: DataFrame) -> DataFrame:
+    """Per ``(ts, v)``: users first visible in the bucket at poll ``v``, feed and messenger separately."""
     first_seen = users.groupBy("kind", "ts", "user_id").agg(F.min("v").alias("v"))
-    new_users = first_seen.groupBy("ts", "v").agg(
+    return first_seen.groupBy("ts", "v").agg(
         F.count_if(F.col("kind") == "feed").alias("dau"),
         F.count_if(F.col("kind") == "message").alias("messenger_users"),
     )
+
+
+def state_from_increments(counts: DataFrame, new_users: DataFrame, polls: DataFrame) -> DataFrame:
+    """As :func:`state_at_polls`, from count increments and per-poll new-user counts."""
+    zero = F.lit(0).cast("long")
     increments = (
         counts.select("ts", F.col("v").alias("at"), *COUNT_COLUMNS, zero.alias("dau"), zero.alias("messenger_users"))
         .unionByName(

@@ -6,7 +6,8 @@ on the rows that had arrived by ``p``, with exactly the alert run's rules, if
 it holds such a feed row; later rows never revise that verdict.
 
 Per micro-batch the job stores arrival increments (see
-:mod:`feedpulse.operators.polls`) and the newest arrival time seen per source.
+:mod:`feedpulse.operators.polls`), the users it sees for the first time per
+bucket, and the newest arrival time seen per source.
 Polls become decidable once both sources have delivered rows past them: every
 row visible at such a poll is then stored. The step judges the buckets whose
 poll falls between the previous step's horizon and the new one, writes their
@@ -70,19 +71,21 @@ def judge_step(
     """Judge the buckets whose closing poll lies after the previous horizon and before ``hi``."""
     lo, lo_inclusive = _previous_horizon(spark, root, step)
     counts = state.read_upto(spark, root, "arrival_counts", upto_batch)
-    users = state.read_upto(spark, root, "arrival_users", upto_batch)
-    if counts is not None and users is not None:
+    new_users = state.read_upto(spark, root, "new_users", upto_batch)
+    if counts is not None and new_users is not None:
         if lo is not None:
             # A poll's series starts at midnight of the day before it; older days are not read.
             first_day = (lo - dt.timedelta(days=1)).date()
             counts = counts.where(F.col("date") >= F.lit(first_day))
-            users = users.where(F.col("date") >= F.lit(first_day))
+            new_users = new_users.where(F.col("date") >= F.lit(first_day))
         due = polls.closing_polls(counts, close_delay_minutes)
         p = F.col("poll_ts")
         due = due.where(p <= ntz(hi) if hi_inclusive else p < ntz(hi))
         if lo is not None:
             due = due.where(p > ntz(lo) if lo_inclusive else p >= ntz(lo))
-        state_rows = polls.state_at_polls(counts.drop("batch", "date"), users.drop("batch", "date"), due)
+        state_rows = polls.state_from_increments(
+            counts.drop("batch", "date"), new_users.drop("batch", "date"), due
+        )
         judged = polls.judged_on_close(polls.judge_polls(state_rows, config), close_delay_minutes)
         judged = judged.withColumn("date", F.to_date("ts")).cache()
         state.write_part(judged, root, "verdicts", "step", step)
@@ -102,6 +105,7 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
         users = polls.arrival_users(feed, messages, close_delay_minutes).withColumn("date", F.to_date("ts"))
         state.write_part(counts, root, "arrival_counts", "batch", batch_id)
         state.write_part(users, root, "arrival_users", "batch", batch_id)
+        state.write_part(_first_arrivals(spark, root, batch_id), root, "new_users", "batch", batch_id)
         seen = batch.groupBy("kind").agg(F.max("ingested_at").alias("seen_to"))
         state.write_part(seen, root, "arrivals_seen", "batch", batch_id, by_date=False)
         batch.unpersist()
@@ -113,6 +117,20 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
     return process
 
 
+def _first_arrivals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """This batch's ``(bucket, poll)`` counts of users not seen in the bucket by any earlier batch.
+
+    Batches arrive in arrival order, so a user's first batch holds their first
+    arrival poll. Only the event dates this batch touches are compared, so the
+    work follows the batch, and judging later reads these counts instead of
+    every stored ``(bucket, user)`` pair.
+    """
+    stored = state.read_upto(spark, root, "arrival_users", batch_id)
+    mine = stored.where(F.col("batch") == batch_id).drop("batch")
+    earlier = stored.where(F.col("batch") < batch_id).join(mine.select("date").distinct(), "date", "left_semi")
+    fresh = mine.join(earlier.select("kind", "ts", "user_id", "date"), ["kind", "ts", "user_id", "date"], "left_anti")
+    return polls.new_user_counts(fresh.drop("date")).withColumn("date", F.to_date("ts"))
+
 def _seen_horizon(spark: SparkSession, root: str, batch_id: int, kinds=("feed", "message")):
     """Newest arrival both sources have delivered by ``batch_id``; None until both have rows."""
     seen = state.read_upto(spark, root, "arrivals_seen", batch_id)
