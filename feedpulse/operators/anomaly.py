@@ -159,3 +159,25 @@ def alert_rows(judged_latest: DataFrame, config: DataFrame, keys: Sequence[str]
     return hits.select(
         *keys, "metric", "ts", "label", value.alias("value"), "deviation_label", caption.alias("caption")
     )
+
+
+def check_anomaly(
+    df: DataFrame,
+    column: str,
+    order: str = "ts",
+    keys: Sequence[str] = (),
+    a: float = 5.0,
+    n: int = 5,
+    look_ahead: bool = False,
+) -> DataFrame:
+    """The band detector on one numeric column of any DataFrame, one series per ``keys``.
+
+    Keeps every input column and adds ``value`` (the column as double),
+    ``q25, q75, iqr, up, down, prev, deviation_pct, deviation_label`` and
+    ``is_alert``; with ``look_ahead`` the bands are the centred chart bands.
+    Use as ``df.transform(lambda d: check_anomaly(d, "views", order="day"))``.
+    """
+    params = detector_params(df.sparkSession, [column], a, n)
+    series = df.withColumn("metric", F.lit(column)).withColumn("value", F.col(column).cast("double"))
+    banded = bands(series, params, keys, order, look_ahead=look_ahead)
+    return banded.withColumn("is_alert", is_alert(F.col("value"), F.col("up"), F.col("down"))).drop("metric")

@@ -78,3 +78,13 @@ def test_series_are_judged_per_key(spark):
     judged = anomaly.latest(anomaly.replay(a.unionByName(b), params(spark), keys=["os"]), keys=["os"])
     got = {r["os"]: r["is_alert"] for r in judged.collect()}
     assert got == {"iOS": True, "Android": False}
+
+
+def test_check_anomaly_on_any_column(spark):
+    rows = [("a", T0 + dt.timedelta(days=i), v, i) for i, v in enumerate([10, 12, 11, 13, 12, 11, 12, 40])]
+    rows += [("b", T0 + dt.timedelta(days=i), v, i) for i, v in enumerate([7] * 7 + [7])]
+    df = spark.createDataFrame(rows, "shop string, day timestamp_ntz, orders bigint, extra int")
+    out = df.transform(lambda d: anomaly.check_anomaly(d, "orders", order="day", keys=["shop"]))
+    assert {"shop", "day", "orders", "extra", "up", "down", "is_alert"} <= set(out.columns)
+    flagged = {(r["shop"], r["extra"]) for r in out.where("is_alert").collect()}
+    assert flagged == {("a", 7)}
