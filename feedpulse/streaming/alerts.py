@@ -147,27 +147,52 @@ def _last_batch(spark: SparkSession, root: str):
     return None if seen is None else seen.agg(F.max("batch")).first()[0]
 
 
-def run_alert_stream(
+def start_alert_stream(
     spark: SparkSession,
     tables_dir: str,
     close_delay_minutes: int = CLOSE_DELAY_MINUTES,
     output_dir: str | None = None,
+    processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
-    drain: bool = True,
-) -> str:
-    """Process every event landed so far; with ``drain``, also judge polls up to the last feed arrival."""
+):
+    """Start the alert job as a long-running stream; returns the ``StreamingQuery``.
+
+    Buckets are judged as soon as both sources have delivered rows past their
+    closing poll.
+    """
+    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir)
+    return _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger).trigger(
+        processingTime=processing_time
+    ).start()
+
+
+def _prepare(spark: SparkSession, tables_dir: str, close_delay_minutes: int, output_dir: str | None):
     if not 0 <= close_delay_minutes < 15:
         raise ValueError("close_delay_minutes must lie in [0, 15)")
     root = output_dir or job_folder(spark, "alert_stream", tables_dir)
-    config = _config(spark, tables_dir).cache()
-    query = (
+    return root, _config(spark, tables_dir).cache()
+
+
+def _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger):
+    return (
         stream_events(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(_batch_step(root, config, close_delay_minutes))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+
+
+def run_alert_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    close_delay_minutes: int = CLOSE_DELAY_MINUTES,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    drain: bool = True,
+) -> str:
+    """Process every event landed so far; with ``drain``, also judge polls up to the last feed arrival."""
+    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir)
+    query = _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger)
+    query.trigger(availableNow=True).start().awaitTermination()
     last = _last_batch(spark, root)
     if drain and last is not None:
         seen = state.read_upto(spark, root, "arrivals_seen", last)

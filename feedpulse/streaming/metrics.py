@@ -132,6 +132,29 @@ def _job_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str |
     return output_dir or job_folder(spark, job, tables_dir)
 
 
+def _metrics_writer(spark, tables_dir, allowed_lateness, output_dir, max_files_per_trigger):
+    root = _job_root(spark, "intraday_stream", tables_dir, output_dir)
+    writer = (
+        stream_events(spark, tables_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(_upsert_batch(root, allowed_lateness))
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+    )
+    return root, writer
+
+
+def start_metrics_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    allowed_lateness: dt.timedelta = ALLOWED_LATENESS,
+    output_dir: str | None = None,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Start the late-row-accepting metrics job as a long-running stream; returns the ``StreamingQuery``."""
+    _, writer = _metrics_writer(spark, tables_dir, allowed_lateness, output_dir, max_files_per_trigger)
+    return writer.trigger(processingTime=processing_time).start()
+
+
 def run_metrics_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -140,15 +163,8 @@ def run_metrics_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Process every event that has landed so far and stop; a rerun resumes from the checkpoint."""
-    root = _job_root(spark, "intraday_stream", tables_dir, output_dir)
-    query = (
-        stream_events(spark, tables_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_upsert_batch(root, allowed_lateness))
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    root, writer = _metrics_writer(spark, tables_dir, allowed_lateness, output_dir, max_files_per_trigger)
+    writer.trigger(availableNow=True).start().awaitTermination()
     return root
 
 

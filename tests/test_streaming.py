@@ -103,3 +103,16 @@ def test_watermarked_stream_emits_each_bucket_once(spark, source, out_dir):
         bound = full[r["ts"]]
         got = (r["dau"], r["likes"], r["views"], r["sent"])
         assert all(x <= y for x, y in zip(got, (bound[3], bound[4], bound[5], bound[7])))
+
+
+def test_long_running_alert_stream_publishes_a_subset_of_the_batch_alerts(spark, source, out_dir):
+    landing = _land(source, CHUNKS)
+    query = alerts.start_alert_stream(spark, landing, output_dir=out_dir, processing_time="1 second", max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = set(rows_of(spark.read.parquet(os.path.join(out_dir, "alert_table")).select(*alerts.STREAM_ALERT_COLUMNS)))
+    want = set(_batch_alerts(spark, source))
+    # Without a drain the polls past the newest arrival of both sources wait for more rows.
+    assert got and got <= want
