@@ -13,7 +13,8 @@ D = dt.datetime
 
 
 def _feed_rows():
-    # (user_id, action, time) -- each row sits on an edge: range ends, bucket ends, NULL user, open bucket.
+    # Made up for the test: (user_id, action, time), each row on an edge -- range ends, bucket ends,
+    # a NULL user, the open bucket.
     events = [
         (1, "view", D(2024, 1, 2, 23, 59, 59)),
         (1, "view", D(2024, 1, 3, 0, 0, 0)),
@@ -31,7 +32,8 @@ def _feed_rows():
 
 
 def _message_rows():
-    # (user_id, receiver_id, time): an old message, an ordinary one, one without receiver, one without sender.
+    # Made up for the test: (user_id, receiver_id, time) -- an old message, an ordinary one, one without
+    # a receiver, one without a sender.
     events = [
         (2, 1, D(2023, 12, 1, 8, 0, 0)),
         (1, 2, D(2024, 1, 9, 9, 5, 0)),
@@ -53,6 +55,7 @@ def tables(spark):
         _message_rows(),
         "user_id bigint, reciever_id bigint, time timestamp_ntz, ingested_at timestamp_ntz, os string, source string",
     ).coalesce(1).write.parquet(os.path.join(folder, "message_actions.parquet"))
+    # Made-up registered users.
     spark.createDataFrame(
         [(u, D(2023, 1, 1), "Cyprus", "Limassol", 30, u % 5, "organic") for u in (1, 2, 3)],
         "user_id bigint, registered_at timestamp_ntz, country string, city string, age int, exp_group int, "
