@@ -144,3 +144,22 @@ def load_monitored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(
         spark, table_path(tables_dir, "monitored_metrics"), MONITORED_METRICS_SCHEMA, "monitored_metrics"
     )
+
+
+DECLARED_SCHEMAS = {
+    "feed_actions": FEED_ACTIONS_SCHEMA,
+    "message_actions": MESSAGE_ACTIONS_SCHEMA,
+    "app_users": APP_USERS_SCHEMA,
+    "monitored_metrics": MONITORED_METRICS_SCHEMA,
+}
+
+
+def load_catalog_table(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """Catalog table ``name`` validated as ``table`` (one of :data:`DECLARED_SCHEMAS`).
+
+    For deployments where the event tables are registered in a metastore
+    rather than read from a folder; the messenger receiver is renamed as in
+    :func:`load_message_actions`.
+    """
+    df = check_schema(spark.table(name), DECLARED_SCHEMAS[table], table)
+    return df.withColumnRenamed("reciever_id", "receiver_id") if table == "message_actions" else df
