@@ -81,7 +81,13 @@ def arrival_counts(
     m = messages.groupBy(_ts(), _arrival(offset_minutes)).agg(
         zero.alias("feed_rows"), zero.alias("likes"), zero.alias("views"), F.count("receiver_id").alias("sent")
     )
-    return f.unionByName(m)
+    return _ever_visible(f.unionByName(m))
+
+
+def _ever_visible(df: DataFrame) -> DataFrame:
+    # A bucket is in the alert range of polls before midnight two days after its date only; rows
+    # arriving later are never seen by any poll of it (1970 clocks, stragglers days late).
+    return df.where(F.col("v") < F.to_date("ts").cast("timestamp_ntz") + _days(2))
 
 
 def arrival_users(
@@ -101,7 +107,7 @@ def arrival_users(
                 F.min(ceil_to_grid(F.col("ingested_at"), 15, offset_minutes)).alias("v")
             )
         )
-    return parts[0].unionByName(parts[1])
+    return _ever_visible(parts[0].unionByName(parts[1]))
 
 
 def _bounded(df: DataFrame, start, end, seen_by) -> DataFrame:

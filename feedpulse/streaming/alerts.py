@@ -101,8 +101,8 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
         spark = batch.sparkSession
         batch.persist()
         feed, messages = split_events(batch)
-        counts = polls.arrival_counts(feed, messages, close_delay_minutes).withColumn("date", F.to_date("ts"))
-        users = polls.arrival_users(feed, messages, close_delay_minutes).withColumn("date", F.to_date("ts"))
+        counts = polls.arrival_counts(feed, messages, close_delay_minutes).withColumn("date", _state_date())
+        users = polls.arrival_users(feed, messages, close_delay_minutes).withColumn("date", _state_date())
         state.write_part(counts, root, "arrival_counts", "batch", batch_id)
         state.write_part(users, root, "arrival_users", "batch", batch_id)
         state.write_part(_first_arrivals(spark, root, batch_id), root, "new_users", "batch", batch_id)
@@ -127,9 +127,27 @@ def _first_arrivals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """
     stored = state.read_upto(spark, root, "arrival_users", batch_id)
     mine = stored.where(F.col("batch") == batch_id).drop("batch")
-    earlier = stored.where(F.col("batch") < batch_id).join(mine.select("date").distinct(), "date", "left_semi")
-    fresh = mine.join(earlier.select("kind", "ts", "user_id", "date"), ["kind", "ts", "user_id", "date"], "left_anti")
-    return polls.new_user_counts(fresh.drop("date")).withColumn("date", F.to_date("ts"))
+    touched = mine.select("date").distinct()
+    # A pair first stored among the far-future buckets may come back under its own date later on.
+    earlier = stored.where(F.col("batch") < batch_id).join(
+        touched.unionByName(_far_future_date(spark)), "date", "left_semi"
+    )
+    fresh = mine.join(earlier.select("kind", "ts", "user_id"), ["kind", "ts", "user_id"], "left_anti")
+    return polls.new_user_counts(fresh.drop("date")).withColumn("date", _state_date())
+
+
+# Buckets more than two days after their rows' arrival (broken clocks) share one state partition,
+# so a few rows far ahead do not each open a folder per event date.
+FAR_FUTURE = dt.date(9999, 12, 31)
+
+
+def _state_date():
+    day = F.to_date("ts")
+    return F.when(day > F.date_add(F.to_date("v"), 2), F.lit(FAR_FUTURE)).otherwise(day)
+
+
+def _far_future_date(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(FAR_FUTURE,)], "date date")
 
 def _seen_horizon(spark: SparkSession, root: str, batch_id: int, kinds=("feed", "message")):
     """Newest arrival both sources have delivered by ``batch_id``; None until both have rows."""

@@ -1,6 +1,5 @@
 """Validated loads, catalog tables and ad-hoc SQL over the registered views."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
