@@ -88,12 +88,12 @@ def judge_step(
         )
         judged = polls.judged_on_close(polls.judge_polls(state_rows, config), close_delay_minutes)
         judged = judged.withColumn("date", F.to_date("ts")).cache()
-        state.write_part(judged, root, "verdicts", "step", step)
+        state.write_part(judged, root, "verdicts", "step", step, compact=True)
         found = anomaly.alert_rows(judged, config).withColumn("date", F.to_date("ts"))
-        state.write_part(found, root, "alert_table", "step", step)
+        state.write_part(found, root, "alert_table", "step", step, compact=True)
         judged.unpersist()
     mark = spark.createDataFrame([(hi, hi_inclusive)], "hi timestamp_ntz, inclusive boolean")
-    state.write_part(mark, root, "horizons", "step", step, by_date=False)
+    state.write_part(mark, root, "horizons", "step", step, by_date=False, compact=True)
 
 
 def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
@@ -103,11 +103,12 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
         feed, messages = split_events(batch)
         counts = polls.arrival_counts(feed, messages, close_delay_minutes).withColumn("date", _state_date())
         users = polls.arrival_users(feed, messages, close_delay_minutes).withColumn("date", _state_date())
-        state.write_part(counts, root, "arrival_counts", "batch", batch_id)
+        state.write_part(counts, root, "arrival_counts", "batch", batch_id, compact=True)
         state.write_part(users, root, "arrival_users", "batch", batch_id)
-        state.write_part(_first_arrivals(spark, root, batch_id), root, "new_users", "batch", batch_id)
+        fresh = _first_arrivals(spark, root, batch_id)
+        state.write_part(fresh, root, "new_users", "batch", batch_id, compact=True)
         seen = batch.groupBy("kind").agg(F.max("ingested_at").alias("seen_to"))
-        state.write_part(seen, root, "arrivals_seen", "batch", batch_id, by_date=False)
+        state.write_part(seen, root, "arrivals_seen", "batch", batch_id, by_date=False, compact=True)
         batch.unpersist()
         horizon = _seen_horizon(spark, root, batch_id)
         if horizon is not None:

@@ -109,7 +109,7 @@ def _upsert_batch(root: str, allowed_lateness: dt.timedelta):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sums, pairs = _partials(accepted(batch, allowed_lateness))
-        state.write_part(sums, root, "partial_sums", "batch", batch_id)
+        state.write_part(sums, root, "partial_sums", "batch", batch_id, compact=True)
         state.write_part(pairs, root, "user_pairs", "batch", batch_id)
         touched = state.read_upto(spark, root, "partial_sums", batch_id).where(F.col("batch") == batch_id)
         days = touched.select("date").distinct()

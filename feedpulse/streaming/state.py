@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_part(df: DataFrame, root: str, name: str, part: str, value, by_date: bool = True) -> None:
-    """Replace the ``part=value`` slice of table ``name`` with ``df``."""
+def write_part(
+    df: DataFrame, root: str, name: str, part: str, value, by_date: bool = True, compact: bool = False
+) -> None:
+    """Replace the ``part=value`` slice of table ``name`` with ``df``.
+
+    ``compact`` writes one file per date; use it for tables bounded by buckets
+    and polls, not for per-user tables, whose days must stay spread over tasks.
+    """
     path = os.path.join(root, name, f"{part}={value}")
+    if compact:
+        df = df.repartition("date") if by_date else df.coalesce(1)
     writer = df.write.mode("overwrite")
     if by_date:
         writer = writer.partitionBy("date")
