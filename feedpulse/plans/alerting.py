@@ -16,7 +16,7 @@ from feedpulse.sources import load_feed_actions, load_message_actions, load_moni
 DETECTABLE = intraday.INTRADAY_METRICS + ["messenger_users"]
 DAILY_DETECTED = ["dau", "views", "likes", "ctr"]
 
-# Reference SQL (DuckDB) for the default evaluation instants.
+# Equivalent DuckDB SQL for the default evaluation instants.
 INTRADAY_METRICS_SQL = """
 WITH f AS (
   SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts,

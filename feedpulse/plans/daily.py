@@ -11,7 +11,7 @@ from feedpulse.operators.timeframe import as_datetime, midnight, report_days, si
 from feedpulse.plans.defaults import REPORT_AS_OF
 from feedpulse.sources import load_app_users, load_feed_actions, load_message_actions
 
-# Reference SQL (DuckDB, tables registered as views under their own names) for
+# Equivalent DuckDB SQL (tables registered as views under their own names) for
 # the default evaluation instant; tests compare the Spark queries with it.
 FEED_METRICS_7D_SQL = """
 SELECT CAST(time AS DATE) AS day,

@@ -47,7 +47,7 @@ ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label", "caption"]
 REPORT_TABLE_COLUMNS = ["section", "metric", "series_day", "value", "status", "pct", "caption", "report", "day"]
 
 
-# Reference SQL (DuckDB) for the rows the jobs return at their default parameters.
+# Equivalent DuckDB SQL for the rows the jobs return at their default parameters.
 FEED_REPORT_JOB_SQL = (
     "SELECT day, dau, views, likes, ctr, dau_status, views_status, likes_status, ctr_status, caption FROM (\n"
     + report_queries.FEED_REPORT_SQL

@@ -26,7 +26,7 @@ FINAL_AS_OF = dt.datetime(2024, 4, 5)
 
 POLL_REPLAY_COLUMNS = ["poll_ts", "metric", "ts", "value", "up", "down", "is_alert"]
 
-# Reference SQL (DuckDB). Every poll rebuilds its series from the rows that had arrived by then;
+# Equivalent DuckDB SQL. Every poll rebuilds its series from the rows that had arrived by then;
 # {polls} is a query yielding poll_ts.
 _POLL_VERDICTS_SQL = """
 WITH polls AS ({polls}

@@ -14,7 +14,7 @@ from feedpulse.sources import load_feed_actions, load_message_actions
 
 CHANGE_COLUMNS = ["day", "metric", "value", "prev", "status", "pct"]
 
-# Reference SQL (DuckDB) for the default evaluation instant.
+# Equivalent DuckDB SQL for the default evaluation instant.
 FEED_CHART_SERIES_SQL = """
 WITH d AS (
   SELECT CAST(time AS DATE) AS day,

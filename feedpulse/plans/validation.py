@@ -14,7 +14,7 @@ from feedpulse.sources.tables import (
     flag_message_rows,
 )
 
-# Reference SQL (DuckDB) for the validation summary.
+# Equivalent DuckDB SQL for the validation summary.
 EVENT_VALIDATION_SUMMARY_SQL = """
 WITH f AS (
   SELECT *,
@@ -64,7 +64,7 @@ SELECT 'message_actions' AS table_name, issue, rows FROM mc
 LATE_AFTER_CLOSE_MINUTES = 5
 
 
-# Reference SQL (DuckDB) for the validated loads.
+# Equivalent DuckDB SQL for the validated loads.
 FEED_ACTIONS_LOAD_SQL = """
 SELECT user_id, post_id, action, time, ingested_at, os, source,
        time IS NULL OR time > ingested_at + INTERVAL 5 MINUTE OR time < ingested_at - INTERVAL 30 DAY AS bad_time,

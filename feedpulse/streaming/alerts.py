@@ -37,7 +37,7 @@ from feedpulse.streaming.sources import split_events, stream_events
 CLOSE_DELAY_MINUTES = 5
 STREAM_ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label"]
 
-# Reference SQL (DuckDB): the alerts of every bucket judged at its closing poll, default delay.
+# Equivalent DuckDB SQL: the alerts of every bucket judged at its closing poll, default delay.
 ALERT_STREAM_JOB_SQL = (
     CLOSING_VERDICTS_SQL
     + "SELECT metric, ts, label, round_even(value * 1000, 0) / 1000 AS value, deviation_label FROM closing "

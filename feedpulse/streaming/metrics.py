@@ -35,7 +35,7 @@ ALLOWED_LATENESS = dt.timedelta(days=1)
 WATERMARK_DELAY = dt.timedelta(hours=1)
 
 
-# Reference SQL (DuckDB): the table the late-row-accepting stream holds once drained, default allowance.
+# Equivalent DuckDB SQL: the table the late-row-accepting stream holds once drained, default allowance.
 INTRADAY_METRICS_STREAM_SQL = """
 WITH ev AS (
   SELECT 'feed' AS kind, user_id, action, CAST(NULL AS BIGINT) AS receiver_id, time, ingested_at FROM feed_actions

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes from that SQL."""
+"""Each query with equivalent SQL returns exactly what DuckDB computes from that SQL."""
 
 import pytest
 
@@ -67,7 +67,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_equivalent_sql(spark, data_dir, folder, query, sql):
     tables_dir = f"{data_dir}/{folder}"
     got = rows_of(query(spark, tables_dir))
     want = sql_rows(duck(tables_dir), sql)
