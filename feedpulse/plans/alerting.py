@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.operators import anomaly, daily, intraday
 from feedpulse.operators.timeframe import alert_range, as_datetime, floor_bucket, midnight

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, audience, daily, intraday, reports
-from feedpulse.operators.timeframe import as_date, as_datetime, floor_bucket, midnight, report_days
+from feedpulse.operators.timeframe import as_date, as_datetime, floor_bucket, midnight
 from feedpulse.plans import alerting
 from feedpulse.plans import reports as report_queries
 from feedpulse.plans.defaults import (

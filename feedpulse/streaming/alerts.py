@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, polls
-from feedpulse.operators.timeframe import midnight
 from feedpulse.plans.replays import CLOSING_VERDICTS_SQL
 from feedpulse.plans.storage import job_folder
 from feedpulse.sources import load_monitored_metrics
