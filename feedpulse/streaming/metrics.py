@@ -5,11 +5,11 @@ Two policies for late rows:
 * :func:`intraday_metrics_stream` accepts a row while its event time is at
   most ``allowed_lateness`` behind its arrival (and not more than five minutes
   ahead of it, which would be a broken device clock). Every micro-batch stores
-  its per-bucket partial sums and its ``(bucket, user)`` pairs, then recomputes
-  the buckets of the days it touched from everything stored and replaces those
-  days in the metrics table. Distinct users are counted from stored pairs, so
-  no bucket's user set is ever held in memory, and a day is always rewritten
-  whole, so a replayed batch or a restart gives the same table.
+  its per-bucket partial sums, its ``(bucket, user)`` pairs and the count of
+  pairs no earlier batch had, then rebuilds the days it touched from the
+  bucket-level rows and replaces those days in the metrics table. No bucket's
+  user set is ever held in memory, and a day is always rewritten whole, so a
+  replayed batch or a restart gives the same table.
 * :func:`intraday_metrics_watermarked` is a plain append-mode aggregation: a
   bucket is emitted once the event-time watermark passes it and later rows
   for it are dropped. Its state holds the user sets of the buckets inside the
@@ -82,13 +82,10 @@ def _partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sums.withColumn("date", F.to_date("ts")), pairs.withColumn("date", F.to_date("ts"))
 
 
-def metrics_from_partials(sums: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Final bucket rows from stored partials; buckets without feed rows give no row."""
+def metrics_from_counts(sums: DataFrame, user_counts: DataFrame) -> DataFrame:
+    """Final bucket rows from stored per-bucket sums and new-user counts; buckets without feed rows give no row."""
     totals = sums.groupBy("ts").agg(*[F.sum(c).alias(c) for c in ["feed_rows", "likes", "views", "sent"]])
-    users = pairs.select("kind", "ts", "user_id").distinct().groupBy("ts").agg(
-        F.count_if(F.col("kind") == "feed").alias("dau"),
-        F.count_if(F.col("kind") == "message").alias("messenger_users"),
-    )
+    users = user_counts.groupBy("ts").agg(F.sum("dau").alias("dau"), F.sum("messenger_users").alias("messenger_users"))
     joined = totals.where(F.col("feed_rows") > 0).join(users, "ts", "left")
     return joined.select(
         "ts",
@@ -103,6 +100,29 @@ def metrics_from_partials(sums: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _new_user_counts(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Per bucket: users of this batch not seen in the bucket by an earlier batch.
+
+    Earlier pairs are read only for the days this batch touches and from its
+    oldest touched bucket on; pair files are sorted by bucket, so Parquet
+    row-group statistics skip the older part of a day.
+    """
+    stored = state.read_upto(spark, root, "user_pairs", batch_id)
+    mine = stored.where(F.col("batch") == batch_id).drop("batch")
+    buckets = mine.select("ts", "date").distinct()
+    oldest = mine.agg(F.min("ts")).first()[0]
+    earlier = stored.where(F.col("batch") < batch_id)
+    if oldest is not None:
+        earlier = earlier.where(F.col("ts") >= F.lit(oldest))
+    earlier = earlier.join(buckets, ["ts", "date"], "left_semi")
+    fresh = mine.join(earlier.select("kind", "ts", "user_id"), ["kind", "ts", "user_id"], "left_anti")
+    counts = fresh.groupBy("ts").agg(
+        F.count_if(F.col("kind") == "feed").alias("dau"),
+        F.count_if(F.col("kind") == "message").alias("messenger_users"),
+    )
+    return counts.withColumn("date", F.to_date("ts"))
+
+
 def _upsert_batch(root: str, allowed_lateness: dt.timedelta):
     table = os.path.join(root, "intraday_metrics_table")
 
@@ -110,13 +130,14 @@ def _upsert_batch(root: str, allowed_lateness: dt.timedelta):
         spark = batch.sparkSession
         sums, pairs = _partials(accepted(batch, allowed_lateness))
         state.write_part(sums, root, "partial_sums", "batch", batch_id, compact=True)
-        state.write_part(pairs, root, "user_pairs", "batch", batch_id)
+        state.write_part(pairs.sortWithinPartitions("ts"), root, "user_pairs", "batch", batch_id)
+        state.write_part(_new_user_counts(spark, root, batch_id), root, "user_counts", "batch", batch_id, compact=True)
         touched = state.read_upto(spark, root, "partial_sums", batch_id).where(F.col("batch") == batch_id)
         days = touched.select("date").distinct()
-        # Recompute the touched days from every stored batch and replace them whole.
+        # Rebuild the touched days from bucket-level rows of every stored batch and replace them whole.
         all_sums = state.read_upto(spark, root, "partial_sums", batch_id).join(days, "date", "left_semi")
-        all_pairs = state.read_upto(spark, root, "user_pairs", batch_id).join(days, "date", "left_semi")
-        rows = metrics_from_partials(all_sums, all_pairs)
+        all_users = state.read_upto(spark, root, "user_counts", batch_id).join(days, "date", "left_semi")
+        rows = metrics_from_counts(all_sums, all_users)
         (
             rows.repartition("date")
             .write.mode("overwrite")
