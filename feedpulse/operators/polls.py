@@ -11,16 +11,17 @@ every poll of a month would rescan the events thousands of times. Instead:
    for the distinct-user metrics, to the first arrival poll of every
    ``(bucket, user)``. Both are hash aggregations with map-side combining, so
    a hot user or a hot bucket is collapsed before the shuffle.
-2. Every poll contributes the ``(bucket, poll)`` pairs of its alert range
-   (at most 192). The increments are added up to each pair with a running sum
-   partitioned by bucket; a bucket's value at ``p`` is everything that had
-   arrived by ``p``.
+2. Every bucket holding feed rows is paired with the requested polls whose
+   alert range contains it (at most 192). The increments are added up to each
+   pair with a running sum partitioned by bucket; a bucket's value at ``p`` is
+   everything that had arrived by ``p``.
 3. Per poll only the last ``n + n // 2 + 1`` non-empty buckets can influence
    the verdict on the last one, so the series are cut to that length before
    the detector runs on ``(poll, metric)`` partitions.
 
-The work after step 1 is bounded by the number of polls times 192, whatever
-the event volume.
+The work after step 1 is bounded by the number of buckets times 192, whatever
+the event volume. Segment ``keys`` (such as the device OS) give every segment
+its own series and verdicts.
 """
 
 from __future__ import annotations
@@ -63,22 +64,23 @@ def arrival_counts(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     seen_by: dt.datetime | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``(ts, v)``: feed rows, likes, views and messages with a receiver first visible at poll ``v``.
+    """Per ``(keys..., ts, v)``: feed rows, likes, views and messages with a receiver first visible at poll ``v``.
 
     ``start``/``end`` bound the event time and ``seen_by`` the arrival time;
-    both reach the Parquet scan.
+    both reach the Parquet scan. ``keys`` are segment columns of both tables.
     """
     feed = _bounded(feed, start, end, seen_by)
     messages = _bounded(messages, start, end, seen_by)
     zero = F.lit(0).cast("long")
-    f = feed.groupBy(_ts(), _arrival(offset_minutes)).agg(
+    f = feed.groupBy(*keys, _ts(), _arrival(offset_minutes)).agg(
         F.count(F.lit(1)).alias("feed_rows"),
         F.count_if(is_exact_action(F.col("action"), "like")).alias("likes"),
         F.count_if(is_exact_action(F.col("action"), "view")).alias("views"),
         zero.alias("sent"),
     )
-    m = messages.groupBy(_ts(), _arrival(offset_minutes)).agg(
+    m = messages.groupBy(*keys, _ts(), _arrival(offset_minutes)).agg(
         zero.alias("feed_rows"), zero.alias("likes"), zero.alias("views"), F.count("receiver_id").alias("sent")
     )
     return _ever_visible(f.unionByName(m))
@@ -97,13 +99,14 @@ def arrival_users(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     seen_by: dt.datetime | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``(kind, ts, user_id)``: the first poll ``v`` at which the user is visible in the bucket."""
+    """Per ``(kind, keys..., ts, user_id)``: the first poll ``v`` at which the user is visible in the bucket."""
     parts = []
     for kind, rows in (("feed", feed), ("message", messages)):
         rows = _bounded(rows, start, end, seen_by).where(F.col("user_id").isNotNull())
         parts.append(
-            rows.groupBy(F.lit(kind).alias("kind"), _ts(), "user_id").agg(
+            rows.groupBy(F.lit(kind).alias("kind"), *keys, _ts(), "user_id").agg(
                 F.min(ceil_to_grid(F.col("ingested_at"), 15, offset_minutes)).alias("v")
             )
         )
@@ -129,63 +132,65 @@ def _arrival(offset_minutes: int) -> Column:
     return ceil_to_grid(F.col("ingested_at"), 15, offset_minutes).alias("v")
 
 
-def state_at_polls(counts: DataFrame, users: DataFrame, polls: DataFrame) -> DataFrame:
+def state_at_polls(
+    counts: DataFrame, users: DataFrame, polls: DataFrame, offset_minutes: int = 0, keys: Sequence[str] = ()
+) -> DataFrame:
     """Bucket metrics as visible at each poll, for the buckets of that poll's alert range.
 
     ``counts`` and ``users`` are increments from :func:`arrival_counts` and
     :func:`arrival_users` (several batches of them may be unioned; users are
-    reduced to their earliest arrival here). ``polls`` holds ``poll_ts``.
-    Returns ``poll_ts, ts, feed_rows, dau, likes, views, ctr, sent,
-    messenger_users`` for buckets holding at least one visible feed row.
+    reduced to their earliest arrival here). ``polls`` holds ``poll_ts`` on the
+    grid of ``offset_minutes``. Returns ``keys..., poll_ts, ts, feed_rows, dau,
+    likes, views, ctr, sent, messenger_users`` for buckets holding at least one
+    visible feed row.
     """
-    return state_from_increments(counts, new_user_counts(users), polls)
+    return state_from_increments(counts, new_user_counts(users, keys), polls, offset_minutes, keys)
 
 
-def new_user_counts(users: DataFrame) -> DataFrame:
-    """Per ``(ts, v)``: users first visible in the bucket at poll ``v``, feed and messenger separately."""
-    first_seen = users.groupBy("kind", "ts", "user_id").agg(F.min("v").alias("v"))
-    return first_seen.groupBy("ts", "v").agg(
+def new_user_counts(users: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``(keys..., ts, v)``: users first visible in the bucket at poll ``v``, feed and messenger apart."""
+    first_seen = users.groupBy("kind", *keys, "ts", "user_id").agg(F.min("v").alias("v"))
+    return first_seen.groupBy(*keys, "ts", "v").agg(
         F.count_if(F.col("kind") == "feed").alias("dau"),
         F.count_if(F.col("kind") == "message").alias("messenger_users"),
     )
 
 
-def state_from_increments(counts: DataFrame, new_users: DataFrame, polls: DataFrame) -> DataFrame:
+def state_from_increments(
+    counts: DataFrame, new_users: DataFrame, polls: DataFrame, offset_minutes: int = 0, keys: Sequence[str] = ()
+) -> DataFrame:
     """As :func:`state_at_polls`, from count increments and per-poll new-user counts."""
     zero = F.lit(0).cast("long")
+    measures = [*COUNT_COLUMNS, "dau", "messenger_users"]
     increments = (
-        counts.select("ts", F.col("v").alias("at"), *COUNT_COLUMNS, zero.alias("dau"), zero.alias("messenger_users"))
+        counts.select(*keys, "ts", F.col("v").alias("at"), *COUNT_COLUMNS, zero.alias("dau"), zero.alias("messenger_users"))
         .unionByName(
             new_users.select(
-                "ts", F.col("v").alias("at"), *[zero.alias(c) for c in COUNT_COLUMNS], "dau", "messenger_users"
+                *keys, "ts", F.col("v").alias("at"), *[zero.alias(c) for c in COUNT_COLUMNS], "dau", "messenger_users"
             )
         )
         .withColumn("poll_ts", F.lit(None).cast("timestamp_ntz"))
     )
-    # A poll at p covers the buckets from midnight of the day before p up to the bucket holding p.
-    p = F.col("poll_ts")
-    pairs = polls.select(
-        "poll_ts",
-        F.explode(
-            F.sequence(
-                F.to_date(p).cast("timestamp_ntz") - _days(1),
-                bucket_start(p) - _minutes(15),
-                _minutes(15),
-            )
-        ).alias("ts"),
-    )
-    grid = pairs.select(
-        "ts", F.col("poll_ts").alias("at"), *[zero.alias(c) for c in [*COUNT_COLUMNS, "dau", "messenger_users"]], "poll_ts"
+    # Bucket ts lies in the alert range of the polls from ts + 15 min up to midnight two days after its
+    # date. Pairs are made only for buckets with feed rows, then matched to the requested polls.
+    ts = F.col("ts")
+    first = ts + _minutes(15 + offset_minutes)
+    last = F.to_date(ts).cast("timestamp_ntz") + _days(2) - _minutes(15 - offset_minutes)
+    buckets = counts.where(F.col("feed_rows") > 0).select(*keys, "ts").distinct()
+    pairs = buckets.select(*keys, "ts", F.explode(F.sequence(first, last, _minutes(15))).alias("poll_ts")).join(
+        polls.select("poll_ts").distinct(), "poll_ts"
     )
+    grid = pairs.select(*keys, "ts", F.col("poll_ts").alias("at"), *[zero.alias(c) for c in measures], "poll_ts")
     # Running sums per bucket in arrival order; RANGE includes every increment arriving at the poll itself.
-    running = Window.partitionBy("ts").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (
+        Window.partitionBy(*keys, "ts").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     summed = increments.unionByName(grid).select(
-        "ts",
-        "poll_ts",
-        *[F.sum(c).over(running).alias(c) for c in [*COUNT_COLUMNS, "dau", "messenger_users"]],
+        *keys, "ts", "poll_ts", *[F.sum(c).over(running).alias(c) for c in measures]
     )
     visible = summed.where(F.col("poll_ts").isNotNull() & (F.col("feed_rows") > 0))
     return visible.select(
+        *keys,
         "poll_ts",
         "ts",
         "feed_rows",
@@ -198,21 +203,24 @@ def state_from_increments(counts: DataFrame, new_users: DataFrame, polls: DataFr
     )
 
 
-def judge_polls(state: DataFrame, params: DataFrame, metrics: Sequence[str] = POLL_METRICS) -> DataFrame:
-    """Verdict on the last bucket of every poll's series, per metric of ``params``.
+def judge_polls(
+    state: DataFrame, params: DataFrame, metrics: Sequence[str] = POLL_METRICS, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Verdict on the last bucket of every poll's series (per ``keys``), per metric of ``params``.
 
-    Returns ``poll_ts, metric, ts, value, prev, up, down, is_alert,
+    Returns ``keys..., poll_ts, metric, ts, value, prev, up, down, is_alert,
     deviation_pct, deviation_label``.
     """
     sizes = [int(r[0]) for r in params.select(F.max("n")).collect() if r[0] is not None]
     n = sizes[0] if sizes else 1
     keep = n + n // 2 + 1
-    recent = Window.partitionBy("poll_ts").orderBy(F.col("ts").desc())
+    series_keys = [*keys, "poll_ts"]
+    recent = Window.partitionBy(*series_keys).orderBy(F.col("ts").desc())
     tail = state.withColumn("_pos", F.row_number().over(recent)).where(F.col("_pos") <= keep).drop("_pos")
-    series = anomaly.metric_series_long(tail, ["poll_ts", "ts"], list(metrics))
-    judged = anomaly.latest(anomaly.replay(series, params, keys=["poll_ts"]), keys=["poll_ts"])
+    series = anomaly.metric_series_long(tail, [*series_keys, "ts"], list(metrics))
+    judged = anomaly.latest(anomaly.replay(series, params, keys=series_keys), keys=series_keys)
     return judged.select(
-        "poll_ts", "metric", "ts", "value", "prev", "up", "down", "is_alert", "deviation_pct", "deviation_label"
+        *series_keys, "metric", "ts", "value", "prev", "up", "down", "is_alert", "deviation_pct", "deviation_label"
     )
 
 
@@ -234,14 +242,15 @@ def judged_on_close(judged: DataFrame, close_delay_minutes: int) -> DataFrame:
     return judged.where(F.col("ts") == F.col("poll_ts") - _minutes(15 + close_delay_minutes))
 
 
-def first_alerts(judged: DataFrame, config: DataFrame) -> DataFrame:
-    """Each alerting ``(metric, ts)`` once, at its earliest poll, with label and 3-decimal value."""
+def first_alerts(judged: DataFrame, config: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each alerting ``(keys..., metric, ts)`` once, at its earliest poll, with label and 3-decimal value."""
     hits = judged.where(F.col("is_alert"))
-    first = hits.groupBy("metric", "ts").agg(
+    first = hits.groupBy(*keys, "metric", "ts").agg(
         F.min_by(F.struct("poll_ts", "value", "deviation_label"), F.col("poll_ts")).alias("_first")
     )
     labels = anomaly.sized_side(config.select("metric", "label"))
     return first.join(labels, "metric").select(
+        *keys,
         "metric",
         "ts",
         F.col("_first.poll_ts").alias("first_poll_ts"),

@@ -187,7 +187,8 @@ def closing_verdicts(
     counts = polls.arrival_counts(feed, messages, close_delay_minutes, seen_by=last_arrival)
     users = polls.arrival_users(feed, messages, close_delay_minutes, seen_by=last_arrival)
     due = polls.closing_polls(counts, close_delay_minutes, ntz(last_arrival))
-    judged = polls.judge_polls(polls.state_at_polls(counts, users, due), _config(spark, tables_dir))
+    state = polls.state_at_polls(counts, users, due, close_delay_minutes)
+    judged = polls.judge_polls(state, _config(spark, tables_dir))
     return polls.judged_on_close(judged, close_delay_minutes)
 
 

@@ -83,7 +83,7 @@ def judge_step(
         if lo is not None:
             due = due.where(p > ntz(lo) if lo_inclusive else p >= ntz(lo))
         state_rows = polls.state_from_increments(
-            counts.drop("batch", "date"), new_users.drop("batch", "date"), due
+            counts.drop("batch", "date"), new_users.drop("batch", "date"), due, close_delay_minutes
         )
         judged = polls.judged_on_close(polls.judge_polls(state_rows, config), close_delay_minutes)
         judged = judged.withColumn("date", F.to_date("ts")).cache()
