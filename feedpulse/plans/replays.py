@@ -141,17 +141,30 @@ def _grid_bounds(first: dt.datetime, last: dt.datetime) -> tuple[dt.datetime, dt
     return lo, floor_bucket(last)
 
 
-def poll_verdicts(spark: SparkSession, tables_dir: str, first: dt.datetime, last: dt.datetime) -> DataFrame:
-    """Verdicts at every poll on the 15-minute grid in ``[first, last]``, with deviations."""
-    first, last = as_datetime(first), as_datetime(last)
-    lo, hi = _grid_bounds(first, last)
-    feed, messages = load_feed_actions(spark, tables_dir), load_message_actions(spark, tables_dir)
+def verdicts_on_grid(
+    feed: DataFrame,
+    messages: DataFrame,
+    config: DataFrame,
+    first: dt.datetime,
+    last: dt.datetime,
+    keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """Verdicts (per ``keys``) at every poll on the 15-minute grid in ``[first, last]``, with deviations."""
+    lo, hi = _grid_bounds(as_datetime(first), as_datetime(last))
     # Only buckets some poll can see, and only rows that arrived by the last poll, are read.
     start, end = midnight(lo.date() - dt.timedelta(days=1)), floor_bucket(hi)
-    counts = polls.arrival_counts(feed, messages, 0, start, end, hi)
-    users = polls.arrival_users(feed, messages, 0, start, end, hi)
-    state = polls.state_at_polls(counts, users, polls.poll_grid(spark, lo, hi))
-    return polls.judge_polls(state, _config(spark, tables_dir))
+    counts = polls.arrival_counts(feed, messages, 0, start, end, hi, keys)
+    users = polls.arrival_users(feed, messages, 0, start, end, hi, keys)
+    state = polls.state_at_polls(counts, users, polls.poll_grid(feed.sparkSession, lo, hi), 0, keys)
+    return polls.judge_polls(state, config, keys=keys)
+
+
+def poll_verdicts(
+    spark: SparkSession, tables_dir: str, first: dt.datetime, last: dt.datetime, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Verdicts at every poll on the 15-minute grid in ``[first, last]``, read from ``tables_dir``."""
+    feed, messages = load_feed_actions(spark, tables_dir), load_message_actions(spark, tables_dir)
+    return verdicts_on_grid(feed, messages, _config(spark, tables_dir), first, last, keys)
 
 
 def alert_poll_replay(
@@ -161,6 +174,13 @@ def alert_poll_replay(
     return poll_verdicts(spark, tables_dir, first, last).select(*POLL_REPLAY_COLUMNS)
 
 
+
+def alert_poll_replay_by_os(
+    spark: SparkSession, tables_dir: str, first: dt.datetime = REPLAY_FROM, last: dt.datetime = REPLAY_TO
+) -> DataFrame:
+    """The poll back-test per device OS: each platform's series and verdict at every poll (NULL OS is its own)."""
+    return poll_verdicts(spark, tables_dir, first, last, ("os",)).select("os", *POLL_REPLAY_COLUMNS)
+
 def alert_notifications_replay(
     spark: SparkSession, tables_dir: str, first: dt.datetime = REPLAY_FROM, last: dt.datetime = REPLAY_TO
 ) -> DataFrame:

@@ -74,3 +74,17 @@ def test_approximate_users_stay_within_the_sketch_error(spark, data_dir):
         for day, users in exact.items():
             # Four standard errors of a 1% sketch.
             assert abs(approx[day] - users) <= 0.04 * users + 1
+
+
+def test_poll_replay_per_os_equals_the_replay_of_each_platform_alone(spark, sf001):
+    first, last = dt.datetime(2024, 3, 27, 12, 0), dt.datetime(2024, 3, 28, 0, 0)
+    feed, messages = load_feed_actions(spark, sf001), load_message_actions(spark, sf001)
+    config = anomaly.enabled_metrics(load_monitored_metrics(spark, sf001))
+    keyed = replays.verdicts_on_grid(feed, messages, config, first, last, ("os",))
+    cols = ["poll_ts", "metric", "ts", "value", "up", "down", "is_alert"]
+    platforms = [r["os"] for r in keyed.select("os").distinct().collect()]
+    assert None in platforms and len(platforms) >= 3
+    for os_name in platforms:
+        same = F.col("os").eqNullSafe(F.lit(os_name))
+        alone = replays.verdicts_on_grid(feed.where(same), messages.where(same), config, first, last)
+        assert rows_of(keyed.where(same).select(*cols)) == rows_of(alone.select(*cols))
