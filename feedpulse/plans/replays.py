@@ -102,6 +102,20 @@ ALERT_POLL_REPLAY_SQL = (
     + "SELECT poll_ts, metric, ts, value, up, down, is_alert FROM v\n"
 )
 
+# Per device OS: every poll's series and verdict per platform; a NULL OS is its own platform.
+ALERT_POLL_REPLAY_BY_OS_SQL = (
+    _POLL_VERDICTS_SQL.format(polls=_EVERY_POLL)
+    .replace("SELECT p.poll_ts, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,",
+             "SELECT p.poll_ts, e.os, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,")
+    .replace("GROUP BY 1, 2", "GROUP BY 1, 2, 3")
+    .replace("SELECT f.poll_ts, f.ts,", "SELECT f.poll_ts, f.os, f.ts,")
+    .replace("FROM f LEFT JOIN m USING (poll_ts, ts)",
+             "FROM f LEFT JOIN m ON f.poll_ts = m.poll_ts AND f.ts = m.ts AND f.os IS NOT DISTINCT FROM m.os")
+    .replace("SELECT l.poll_ts, l.metric,", "SELECT l.poll_ts, l.os, l.metric,")
+    .replace("PARTITION BY poll_ts, metric", "PARTITION BY poll_ts, os, metric")
+    + "SELECT os, poll_ts, metric, ts, value, up, down, is_alert FROM v\n"
+)
+
 ALERT_NOTIFICATIONS_REPLAY_SQL = (
     _POLL_VERDICTS_SQL.format(polls=_EVERY_POLL)
     + """, firsts AS (

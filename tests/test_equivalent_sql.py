@@ -58,6 +58,7 @@ CASES = [
     (reports.daily_change_history, reports.DAILY_CHANGE_HISTORY_SQL),
     (validation.event_validation_summary, validation.EVENT_VALIDATION_SUMMARY_SQL),
     (replays.alert_poll_replay, replays.ALERT_POLL_REPLAY_SQL),
+    (replays.alert_poll_replay_by_os, replays.ALERT_POLL_REPLAY_BY_OS_SQL),
     (replays.alert_notifications_replay, replays.ALERT_NOTIFICATIONS_REPLAY_SQL),
     (replays.alert_verdict_revisions, replays.ALERT_VERDICT_REVISIONS_SQL),
     (alerts.alert_stream_job, alerts.ALERT_STREAM_JOB_SQL),
