@@ -102,17 +102,26 @@ ALERT_POLL_REPLAY_SQL = (
     + "SELECT poll_ts, metric, ts, value, up, down, is_alert FROM v\n"
 )
 
-# Per device OS: every poll's series and verdict per platform; a NULL OS is its own platform.
+def _per_os(sql: str) -> str:
+    """The poll-verdict SQL with one series per device OS; a NULL OS is its own platform."""
+    return (
+        sql.replace(
+            "SELECT p.poll_ts, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,",
+            "SELECT p.poll_ts, e.os, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,",
+        )
+        .replace("GROUP BY 1, 2", "GROUP BY 1, 2, 3")
+        .replace("SELECT f.poll_ts, f.ts,", "SELECT f.poll_ts, f.os, f.ts,")
+        .replace(
+            "FROM f LEFT JOIN m USING (poll_ts, ts)",
+            "FROM f LEFT JOIN m ON f.poll_ts = m.poll_ts AND f.ts = m.ts AND f.os IS NOT DISTINCT FROM m.os",
+        )
+        .replace("SELECT l.poll_ts, l.metric,", "SELECT l.poll_ts, l.os, l.metric,")
+        .replace("PARTITION BY poll_ts, metric", "PARTITION BY poll_ts, os, metric")
+    )
+
+
 ALERT_POLL_REPLAY_BY_OS_SQL = (
-    _POLL_VERDICTS_SQL.format(polls=_EVERY_POLL)
-    .replace("SELECT p.poll_ts, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,",
-             "SELECT p.poll_ts, e.os, time_bucket(INTERVAL 15 MINUTE, e.time) AS ts,")
-    .replace("GROUP BY 1, 2", "GROUP BY 1, 2, 3")
-    .replace("SELECT f.poll_ts, f.ts,", "SELECT f.poll_ts, f.os, f.ts,")
-    .replace("FROM f LEFT JOIN m USING (poll_ts, ts)",
-             "FROM f LEFT JOIN m ON f.poll_ts = m.poll_ts AND f.ts = m.ts AND f.os IS NOT DISTINCT FROM m.os")
-    .replace("SELECT l.poll_ts, l.metric,", "SELECT l.poll_ts, l.os, l.metric,")
-    .replace("PARTITION BY poll_ts, metric", "PARTITION BY poll_ts, os, metric")
+    _per_os(_POLL_VERDICTS_SQL.format(polls=_EVERY_POLL))
     + "SELECT os, poll_ts, metric, ts, value, up, down, is_alert FROM v\n"
 )
 
@@ -131,6 +140,11 @@ CLOSING_VERDICTS_SQL = (
     + ", closing AS (SELECT * FROM v WHERE ts = poll_ts - INTERVAL 20 MINUTE)\n"
 )
 
+CLOSING_VERDICTS_BY_OS_SQL = (
+    _per_os(_POLL_VERDICTS_SQL.format(polls=_CLOSING_POLLS))
+    + ", closing AS (SELECT * FROM v WHERE ts = poll_ts - INTERVAL 20 MINUTE)\n"
+)
+
 ALERT_VERDICT_REVISIONS_SQL = (
     CLOSING_VERDICTS_SQL
     + ", final AS (\n"
@@ -204,7 +218,7 @@ def alert_notifications_replay(
 
 
 def closing_verdicts(
-    spark: SparkSession, tables_dir: str, close_delay_minutes: int = CLOSE_DELAY_MINUTES
+    spark: SparkSession, tables_dir: str, close_delay_minutes: int = CLOSE_DELAY_MINUTES, keys: tuple[str, ...] = ()
 ) -> DataFrame:
     """Each bucket judged once, ``close_delay`` after it closes, on the rows that had arrived by then.
 
@@ -215,14 +229,16 @@ def closing_verdicts(
     last_arrival = feed.agg(F.max("ingested_at")).first()[0]
     if last_arrival is None:
         return spark.createDataFrame(
-            [], "poll_ts timestamp_ntz, metric string, ts timestamp_ntz, value double, prev double, up double, "
-            "down double, is_alert boolean, deviation_pct double, deviation_label string"
+            [],
+            "".join(f"{k} string, " for k in keys)
+            + "poll_ts timestamp_ntz, metric string, ts timestamp_ntz, value double, prev double, up double, "
+            "down double, is_alert boolean, deviation_pct double, deviation_label string",
         )
-    counts = polls.arrival_counts(feed, messages, close_delay_minutes, seen_by=last_arrival)
-    users = polls.arrival_users(feed, messages, close_delay_minutes, seen_by=last_arrival)
+    counts = polls.arrival_counts(feed, messages, close_delay_minutes, seen_by=last_arrival, keys=keys)
+    users = polls.arrival_users(feed, messages, close_delay_minutes, seen_by=last_arrival, keys=keys)
     due = polls.closing_polls(counts, close_delay_minutes, ntz(last_arrival))
-    state = polls.state_at_polls(counts, users, due, close_delay_minutes)
-    judged = polls.judge_polls(state, _config(spark, tables_dir))
+    state = polls.state_at_polls(counts, users, due, close_delay_minutes, keys)
+    judged = polls.judge_polls(state, _config(spark, tables_dir), keys=keys)
     return polls.judged_on_close(judged, close_delay_minutes)
 
 

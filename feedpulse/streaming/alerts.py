@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, polls
-from feedpulse.plans.replays import CLOSING_VERDICTS_SQL
+from feedpulse.plans.replays import CLOSING_VERDICTS_BY_OS_SQL, CLOSING_VERDICTS_SQL
 from feedpulse.plans.storage import job_folder
 from feedpulse.sources import load_monitored_metrics
 from feedpulse.streaming import state
@@ -43,6 +43,12 @@ ALERT_STREAM_JOB_SQL = (
     "WHERE is_alert\n"
 )
 
+ALERT_STREAM_JOB_BY_OS_SQL = (
+    CLOSING_VERDICTS_BY_OS_SQL
+    + "SELECT os, metric, ts, label, round_even(value * 1000, 0) / 1000 AS value, deviation_label FROM closing "
+    "WHERE is_alert\n"
+)
+
 
 def _config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.enabled_metrics(load_monitored_metrics(spark, tables_dir))
@@ -66,6 +72,7 @@ def judge_step(
     hi: dt.datetime,
     hi_inclusive: bool,
     close_delay_minutes: int,
+    keys: tuple[str, ...] = (),
 ) -> None:
     """Judge the buckets whose closing poll lies after the previous horizon and before ``hi``."""
     lo, lo_inclusive = _previous_horizon(spark, root, step)
@@ -83,28 +90,28 @@ def judge_step(
         if lo is not None:
             due = due.where(p > ntz(lo) if lo_inclusive else p >= ntz(lo))
         state_rows = polls.state_from_increments(
-            counts.drop("batch", "date"), new_users.drop("batch", "date"), due, close_delay_minutes
+            counts.drop("batch", "date"), new_users.drop("batch", "date"), due, close_delay_minutes, keys
         )
-        judged = polls.judged_on_close(polls.judge_polls(state_rows, config), close_delay_minutes)
+        judged = polls.judged_on_close(polls.judge_polls(state_rows, config, keys=keys), close_delay_minutes)
         judged = judged.withColumn("date", F.to_date("ts")).cache()
         state.write_part(judged, root, "verdicts", "step", step, compact=True)
-        found = anomaly.alert_rows(judged, config).withColumn("date", F.to_date("ts"))
+        found = anomaly.alert_rows(judged, config, keys).withColumn("date", F.to_date("ts"))
         state.write_part(found, root, "alert_table", "step", step, compact=True)
         judged.unpersist()
     mark = spark.createDataFrame([(hi, hi_inclusive)], "hi timestamp_ntz, inclusive boolean")
     state.write_part(mark, root, "horizons", "step", step, by_date=False, compact=True)
 
 
-def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
+def _batch_step(root: str, config: DataFrame, close_delay_minutes: int, keys: tuple[str, ...] = ()):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         feed, messages = split_events(batch)
-        counts = polls.arrival_counts(feed, messages, close_delay_minutes).withColumn("date", _state_date())
-        users = polls.arrival_users(feed, messages, close_delay_minutes).withColumn("date", _state_date())
+        counts = polls.arrival_counts(feed, messages, close_delay_minutes, keys=keys).withColumn("date", _state_date())
+        users = polls.arrival_users(feed, messages, close_delay_minutes, keys=keys).withColumn("date", _state_date())
         state.write_part(counts, root, "arrival_counts", "batch", batch_id, compact=True)
         state.write_part(users, root, "arrival_users", "batch", batch_id)
-        fresh = _first_arrivals(spark, root, batch_id)
+        fresh = _first_arrivals(spark, root, batch_id, keys)
         state.write_part(fresh, root, "new_users", "batch", batch_id, compact=True)
         seen = batch.groupBy("kind").agg(F.max("ingested_at").alias("seen_to"))
         state.write_part(seen, root, "arrivals_seen", "batch", batch_id, by_date=False, compact=True)
@@ -112,12 +119,12 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int):
         horizon = _seen_horizon(spark, root, batch_id)
         if horizon is not None:
             # Rows arriving at the horizon itself may still be on their way, so it stays open.
-            judge_step(spark, root, config, f"b{batch_id}", batch_id, horizon, False, close_delay_minutes)
+            judge_step(spark, root, config, f"b{batch_id}", batch_id, horizon, False, close_delay_minutes, keys)
 
     return process
 
 
-def _first_arrivals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+def _first_arrivals(spark: SparkSession, root: str, batch_id: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """This batch's ``(bucket, poll)`` counts of users not seen in the bucket by any earlier batch.
 
     Batches arrive in arrival order, so a user's first batch holds their first
@@ -132,8 +139,14 @@ def _first_arrivals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     earlier = stored.where(F.col("batch") < batch_id).join(
         touched.unionByName(_far_future_date(spark)), "date", "left_semi"
     )
-    fresh = mine.join(earlier.select("kind", "ts", "user_id"), ["kind", "ts", "user_id"], "left_anti")
-    return polls.new_user_counts(fresh.drop("date")).withColumn("date", _state_date())
+    # Segment values such as a NULL OS must match themselves, so keys compare null-safely.
+    cols = ["kind", "ts", "user_id", *keys]
+    seen = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in cols])
+    cond = F.col("kind") == F.col("_e_kind")
+    for c in cols[1:]:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+    fresh = mine.join(seen, cond, "left_anti")
+    return polls.new_user_counts(fresh.drop("date"), keys).withColumn("date", _state_date())
 
 
 # Buckets more than two days after their rows' arrival (broken clocks) share one state partition,
@@ -172,29 +185,31 @@ def start_alert_stream(
     output_dir: str | None = None,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    keys: tuple[str, ...] = (),
 ):
     """Start the alert job as a long-running stream; returns the ``StreamingQuery``.
 
     Buckets are judged as soon as both sources have delivered rows past their
-    closing poll.
+    closing poll. ``keys`` (such as ``("os",)``) judge every segment's series.
     """
-    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir)
-    return _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger).trigger(
+    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir, keys)
+    return _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger, keys).trigger(
         processingTime=processing_time
     ).start()
 
 
-def _prepare(spark: SparkSession, tables_dir: str, close_delay_minutes: int, output_dir: str | None):
+def _prepare(spark: SparkSession, tables_dir: str, close_delay_minutes: int, output_dir: str | None, keys):
     if not 0 <= close_delay_minutes < 15:
         raise ValueError("close_delay_minutes must lie in [0, 15)")
-    root = output_dir or job_folder(spark, "alert_stream", tables_dir)
+    job = "alert_stream" + "".join(f"_by_{k}" for k in keys)
+    root = output_dir or job_folder(spark, job, tables_dir)
     return root, _config(spark, tables_dir).cache()
 
 
-def _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger):
+def _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger, keys=()):
     return (
         stream_events(spark, tables_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_batch_step(root, config, close_delay_minutes))
+        .writeStream.foreachBatch(_batch_step(root, config, close_delay_minutes, keys))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
 
@@ -206,17 +221,18 @@ def run_alert_stream(
     output_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     drain: bool = True,
+    keys: tuple[str, ...] = (),
 ) -> str:
     """Process every event landed so far; with ``drain``, also judge polls up to the last feed arrival."""
-    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir)
-    query = _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger)
+    root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir, keys)
+    query = _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger, keys)
     query.trigger(availableNow=True).start().awaitTermination()
     last = _last_batch(spark, root)
     if drain and last is not None:
         seen = state.read_upto(spark, root, "arrivals_seen", last)
         feed_to = seen.where(F.col("kind") == "feed").agg(F.max("seen_to")).first()[0]
         if feed_to is not None:
-            judge_step(spark, root, config, f"d{last}", last, feed_to, True, close_delay_minutes)
+            judge_step(spark, root, config, f"d{last}", last, feed_to, True, close_delay_minutes, keys)
     config.unpersist()
     return root
 
@@ -236,3 +252,22 @@ def alert_stream_job(
             [], "metric string, ts timestamp_ntz, label string, value double, deviation_label string"
         )
     return alerts.select(*STREAM_ALERT_COLUMNS)
+
+
+def alert_stream_job_by_os(
+    spark: SparkSession,
+    tables_dir: str,
+    close_delay_minutes: int = CLOSE_DELAY_MINUTES,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The streaming alert job per device OS (NULL is its own platform); returns its alert table."""
+    root = run_alert_stream(
+        spark, tables_dir, close_delay_minutes, output_dir, max_files_per_trigger, keys=("os",)
+    )
+    alerts = state.read_table(spark, root, "alert_table")
+    if alerts is None:
+        return spark.createDataFrame(
+            [], "os string, metric string, ts timestamp_ntz, label string, value double, deviation_label string"
+        )
+    return alerts.select("os", *STREAM_ALERT_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources.tables import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, table_path
 
-EVENT_COLUMNS = ["kind", "user_id", "action", "receiver_id", "time", "ingested_at"]
+EVENT_COLUMNS = ["kind", "user_id", "action", "receiver_id", "time", "ingested_at", "os"]
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def stream_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed actions and messages as one stream: ``kind, user_id, action, receiver_id, time, ingested_at``."""
+    """Feed actions and messages as one stream: ``kind, user_id, action, receiver_id, time, ingested_at, os``."""
     feed = stream_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, max_files_per_trigger)
     messages = stream_table(
         spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, max_files_per_trigger
@@ -44,6 +44,7 @@ def stream_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
         F.lit(None).cast("long").alias("receiver_id"),
         "time",
         "ingested_at",
+        "os",
     )
     m = messages.select(
         F.lit("message").alias("kind"),
@@ -52,12 +53,13 @@ def stream_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
         F.col("reciever_id").alias("receiver_id"),
         "time",
         "ingested_at",
+        "os",
     )
     return f.unionByName(m)
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feed rows and message rows of a tagged event frame, in the shapes the batch operators take."""
-    feed = events.where(F.col("kind") == "feed").select("user_id", "action", "time", "ingested_at")
-    messages = events.where(F.col("kind") == "message").select("user_id", "receiver_id", "time", "ingested_at")
+    feed = events.where(F.col("kind") == "feed").select("user_id", "action", "time", "ingested_at", "os")
+    messages = events.where(F.col("kind") == "message").select("user_id", "receiver_id", "time", "ingested_at", "os")
     return feed, messages

@@ -62,6 +62,7 @@ CASES = [
     (replays.alert_notifications_replay, replays.ALERT_NOTIFICATIONS_REPLAY_SQL),
     (replays.alert_verdict_revisions, replays.ALERT_VERDICT_REVISIONS_SQL),
     (alerts.alert_stream_job, alerts.ALERT_STREAM_JOB_SQL),
+    (alerts.alert_stream_job_by_os, alerts.ALERT_STREAM_JOB_BY_OS_SQL),
     (metrics.intraday_metrics_stream, metrics.INTRADAY_METRICS_STREAM_SQL),
 ]
 

@@ -116,3 +116,12 @@ def test_long_running_alert_stream_publishes_a_subset_of_the_batch_alerts(spark,
     want = set(_batch_alerts(spark, source))
     # Without a drain the polls past the newest arrival of both sources wait for more rows.
     assert got and got <= want
+
+
+def test_alert_stream_per_os_across_batches_equals_its_sql(spark, source, out_dir):
+    landing = _land(source, CHUNKS, only=2)
+    alerts.alert_stream_job_by_os(spark, landing, output_dir=out_dir, max_files_per_trigger=1).collect()
+    _add_chunks(landing, source, CHUNKS, 2)
+    got = rows_of(alerts.alert_stream_job_by_os(spark, landing, output_dir=out_dir, max_files_per_trigger=1))
+    want = sql_rows(duck(source), alerts.ALERT_STREAM_JOB_BY_OS_SQL)
+    assert want and got == want
