@@ -1,10 +1,11 @@
 """Removal of passages that an earlier document already has, by an index of sampled suffixes.
 
 Every 50-byte string is represented by one of its positions: that of the smallest
-16-byte gram in it. Only suffixes that start at such positions are indexed, about
-one in 17. Equal strings pick equal positions, so no match is missed.
+8-byte gram in it. Only suffixes at such positions are indexed, about one in 20.
+Equal strings pick equal positions, so no match is missed.
 
-The suffixes are dealt out by gram. In each share, every incoming batch is a sorted
+The suffixes are dealt out by the 29 or 30 bytes around the gram that all their
+strings have in common. In each share, every incoming batch is a sorted
 array of its own; arrays are scanned against each other while they merge, and
 merge only when of similar size, so that the levels grow geometrically. A
 suffix stands for all the 50-byte strings that picked it. Where the same strings
@@ -27,7 +28,9 @@ from feedpulse.llm import text_arrays as ta
 from feedpulse.llm.tables import read_table, record_batch, written
 
 MATCH = 50
-GRAM = 16
+GRAM = 8
+# Strings that start at least this far before their gram share the bytes between; the others share what follows it.
+AHEAD = 21
 DOCS_PER_SHARE = 16_000
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -57,36 +60,40 @@ def _joined(a: np.ndarray, b: np.ndarray, at: int) -> np.ndarray:
     return out
 
 
-def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``GRAM`` and the ``MATCH`` bytes from each position on."""
+def _fingerprints(data: np.ndarray) -> dict[int, np.ndarray]:
+    """Hashes of the 8, 16 and ``MATCH`` bytes from each position on."""
     power = {1: ta.BYTE_VALUES[data]}
     for n in (1, 2, 4, 8, 16):
         power[2 * n] = _joined(power[n], power[n], n)
-    return power[GRAM], _joined(power[32], _joined(power[16], power[2], 16), 32)
+    return {8: power[8], 16: power[16], MATCH: _joined(power[32], _joined(power[16], power[2], 16), 32)}
 
 
 def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray) -> Suffixes:
     """The suffixes that represent all 50-byte strings of a run of texts.
 
-    The key has the gram's hash in its upper half and that of the strings in its lower half.
+    The upper half of a key is the hash of what its strings have in common, the
+    lower half that of all of them together.
     """
-    gram, string = _fingerprints(data)
+    hashes = _fingerprints(data)
+    gram, string = hashes[GRAM], hashes[MATCH]
+    if len(string) == 0:
+        return Suffixes(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
     reach, n = MATCH - GRAM + 1, 1
     smallest = (ta.mix64(gram) & HIGH) | np.arange(len(gram), dtype=np.uint64)
     while 2 * n <= reach:
         smallest, n = np.minimum(smallest[:-n], smallest[n:]), 2 * n
-    if len(string) == 0:
-        return Suffixes(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
     smallest = np.minimum(smallest[: len(smallest) - (reach - n)], smallest[reach - n :])[: len(string)]
-    position = smallest & ~HIGH
-    row_end = np.repeat(offsets[1:], np.diff(offsets))[: len(string)]
-    whole = np.arange(len(string)) + MATCH <= row_end
-    new = position[1:] != position[:-1]
+    position, at = (smallest & ~HIGH).astype(np.int64), np.arange(len(string))
+    ahead = position - at >= AHEAD
+    whole = at + MATCH <= np.repeat(offsets[1:], np.diff(offsets))[: len(string)]
+    new = (position[1:] != position[:-1]) | (ahead[1:] != ahead[:-1])
     first = np.flatnonzero(whole & np.append(True, new | ~whole[:-1]))
     last = np.flatnonzero(whole & np.append(new | ~whole[1:], True))
+    begin, common = np.where(ahead[first], position[first] - AHEAD, position[first]), hashes[16]
+    shared = ta.mix64(common[begin] * ta.BASE ^ common[begin + np.where(ahead[first], AHEAD + GRAM, MATCH - AHEAD + 1) - 16])
     strings = ta.mix64(string[first] * ta.BASE ^ ta.mix64(string[last]) + (last - first).astype(np.uint64))
     row = np.searchsorted(offsets, first, side="right") - 1
-    key = (ta.mix64(gram[position[first].astype(np.int64)] + np.uint64(7)) & HIGH) | (strings >> np.uint64(32))
+    key = (ta.mix64(shared + ahead[first]) & HIGH) | (strings >> np.uint64(32))
     return Suffixes(key, doc[row], first - offsets[row], last - first + 1)
 
 
@@ -165,7 +172,7 @@ def _sample(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _match_suffixes(table: pa.Table) -> pa.Table:
-    """Settled suffixes, and those that share their gram with other strings of another document."""
+    """Settled suffixes, and those that have bytes in common with other strings of another document."""
     index, known = _gathered(table)
     gram = index.key >> np.uint64(32)
     first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.empty(0, np.int64)
@@ -187,12 +194,12 @@ def _single_strings(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Each string of the open suffixes under its own key."""
     for batch in batches:
         doc, (row, start, width) = batch.column(0).to_numpy(), _listed(batch.column(2))
-        for at, data, offsets in ta.slices(batch.column(1)):
+        for at, data, offsets in ta.compressed_slices(batch.column(1)):
             here = slice(*np.searchsorted(row, (at, at + len(offsets) - 1)))
             count = width[here]
             owner = np.repeat(row[here], count)
             position = np.repeat(start[here] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            key = ta.mix64(_fingerprints(data)[1][offsets[owner - at] + position])
+            key = ta.mix64(_fingerprints(data)[MATCH][offsets[owner - at] + position])
             yield _dealt(Suffixes(key, doc[owner], position, np.ones(len(key), np.int64)), shares)
 
 
@@ -204,7 +211,7 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the settled stretches out of each text."""
     for batch in batches:
         doc, (row, start, width) = batch.column(0).to_pylist(), _listed(batch.column(2))
-        for at, data, offsets in ta.slices(batch.column(1)):
+        for at, data, offsets in ta.compressed_slices(batch.column(1)):
             here = slice(*np.searchsorted(row, (at, at + len(offsets) - 1)))
             begin = offsets[row[here] - at] + start[here]
             change = np.bincount(begin, minlength=len(data) + 1)
@@ -228,7 +235,8 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_stretches(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
     per_doc = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("stretches"))
-    return docs.join(per_doc, "doc_id", how).select("doc_id", "text", "stretches")
+    packed = docs.mapInArrow(ta.compress, ta.COMPRESSED)
+    return packed.join(per_doc, "doc_id", how).select("doc_id", "text", "stretches")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -239,11 +247,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``.
     Texts are taken as UTF-8 bytes; NULL is empty, and texts below 50 bytes stay whole.
     ``doc_id`` names a document: repeated rows get equal results and don't reduce each
-    other. An empty table gives an empty result.
+    other. A text without ``doc_id`` has no place in the order and stays whole. An
+    empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     shares = max(1, -(-docs.count() // DOCS_PER_SHARE))
-    sampled = docs.mapInArrow(functools.partial(_sample, shares), SUFFIXES)
+    sampled = docs.where("doc_id IS NOT NULL").mapInArrow(functools.partial(_sample, shares), SUFFIXES)
     matched = written(sampled.groupBy("share").applyInArrow(_match_suffixes, STRETCHES), "suffixes")
     unsettled = _with_stretches(docs, matched.where("NOT settled"), "inner")
     strings = unsettled.mapInArrow(functools.partial(_single_strings, shares), SUFFIXES)

@@ -7,8 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 2 << 20
+COMPRESSED = "doc_id long, text binary"
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -39,10 +41,13 @@ def powers(n: int) -> np.ndarray:
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and the ``len + 1`` offsets of its rows; NULL is empty."""
+    """All bytes of a string or binary column and the ``len + 1`` offsets of its rows; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        column = pc.fill_null(column.cast(pa.large_string()), "")
+    else:
+        column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     return (np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, np.uint8)), offsets
@@ -64,6 +69,25 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         row = end
 
 
+def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and texts as ``COMPRESSED`` rows: a shuffle then moves less than half of the bytes."""
+    pack = zstandard.ZstdCompressor(level=1, write_checksum=False).compress
+    for batch in batches:
+        packed = [pack(text.as_buffer() if text.is_valid else b"") for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "text"])
+
+
+def compressed_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """What ``slices`` gives, for a column of compressed texts."""
+    unpack, at = zstandard.ZstdDecompressor().decompress, 0
+    while at < len(column):
+        texts, size, start = [], 0, at
+        while at < len(column) and size < SLICE_BYTES:
+            texts.append(unpack(column[at].as_buffer()))
+            size, at = size + len(texts[-1]), at + 1
+        yield start, np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+
+
 class Segments:
     """Maximal runs of bytes between separators; runs never span two rows.
 
