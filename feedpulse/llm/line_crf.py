@@ -179,7 +179,7 @@ def quality_score(chain: Chain, text: str = "text") -> Column:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learnt without the fifth of the labels that is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     chain = train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(chain).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

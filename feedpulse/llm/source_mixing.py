@@ -31,6 +31,12 @@ def cycling_weights(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return docs.select("source").distinct().select("source", turn.alias("weight"))
 
 
+def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """A weight for each source: its words to the power ``exponent``, which lifts small sources."""
+    words = F.greatest(F.sum(word_count()), F.lit(1))
+    return docs.groupBy("source").agg(F.pow(words, F.lit(exponent)).alias("weight"))
+
+
 def _source_key(source: str = "source") -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
