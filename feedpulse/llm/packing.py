@@ -137,9 +137,11 @@ def pack_documents(
     encoded = written(encoded, "tokens")
     tokens = encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per source and task; written, so that Spark knows its size and need not move the tokens to join it.
     parts = tokens.select(
         F.col("source").alias("s"), F.col("part").alias("p"), F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier")
     )
+    parts = written(parts, "token-counts")
     queues = {r["source"]: r["tokens"] for r in tokens.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))
     queued = encoded.join(parts, same).select(
