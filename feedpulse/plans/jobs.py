@@ -21,7 +21,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, audience, daily, intraday, reports
@@ -35,7 +34,7 @@ from feedpulse.plans.defaults import (
     REPORT_AS_OF,
     REPORT_DELAY,
 )
-from feedpulse.plans.storage import job_folder
+from feedpulse.plans.storage import job_folder, read_if_written
 from feedpulse.sources import load_feed_actions, load_message_actions, load_monitored_metrics
 
 FEED_REPORT_JOB_COLUMNS = [
@@ -132,13 +131,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _report_folder(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
     root = output_dir or job_folder(spark, "reports", tables_dir)
     return os.path.join(root, "report_table")
@@ -289,6 +281,9 @@ def _app_reports(
         feed, messages, first_sent, midnight(first - dt.timedelta(days=6)), midnight(last + dt.timedelta(days=1)),
         None if as_of is not None else membership_delay,
     )
+    # With senders but no feed rows, a published ratio is 0 over their number.
+    quiet_feed = F.when(F.col("messages_per_user").isNotNull(), F.lit(0.0))
+    aligned = aligned.withColumns({c: F.coalesce(c, quiet_feed) for c in ("user_ratio", "event_ratio")})
     spine = reports.day_spine(spark, first, last)
     rows = reports.app_report_rows(aligned, spine)
     summary = _summary_rows("app", rows, reports.APP_METRICS, with_status=False)
@@ -336,7 +331,7 @@ def alert_job(
     judged = anomaly.replay(series, config)
     found = anomaly.alert_rows(anomaly.latest(judged), config).select(*ALERT_COLUMNS)
     stored_path = os.path.join(root, "alert_table")
-    stored = _read_if_exists(spark, stored_path)
+    stored = read_if_written(spark, stored_path)
     fresh = found if stored is None else found.join(stored.select("metric", "ts"), ["metric", "ts"], "left_anti")
     (
         fresh.withColumn("run_ts", ntz(as_of))
@@ -377,6 +372,8 @@ def intraday_metrics_backfill(
         feed.where(F.to_date("time").isin(*listed)), messages.where(F.to_date("time").isin(*listed)), start, end
     )
     path = os.path.join(output_dir or job_folder(spark, "intraday", tables_dir), "intraday_metrics_table")
-    _overwrite_partitions(m, path, "date")
-    stored = spark.read.parquet(path).where(F.col("date").isin(*listed))
+    # Only days with rows are overwritten, so every listed day gets one without a bucket; readers skip it.
+    emptied = spark.createDataFrame([(d,) for d in days], "date date")
+    _overwrite_partitions(m.unionByName(emptied, allowMissingColumns=True), path, "date")
+    stored = spark.read.parquet(path).where(F.col("date").isin(*listed) & F.col("ts").isNotNull())
     return stored.select(*intraday.INTRADAY_COLUMNS)

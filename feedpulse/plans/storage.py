@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "feedpulse"
 
@@ -31,7 +32,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """``<shared root>/feedpulse/<job>/<tag of the input folder>``: one home per job and input."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    home = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(home.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), PACKAGE_FOLDER, job, tag)

@@ -50,6 +50,10 @@ ALERT_STREAM_JOB_BY_OS_SQL = (
 )
 
 
+# A pause in arriving messages that still counts as nobody writing, not as messages being late.
+QUIET_MESSENGER = dt.timedelta(hours=6)
+
+
 def _config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.enabled_metrics(load_monitored_metrics(spark, tables_dir))
 
@@ -173,6 +177,19 @@ def _seen_horizon(spark: SparkSession, root: str, batch_id: int, kinds=("feed",
     return min(latest[k] for k in kinds)
 
 
+def _drained_to(spark: SparkSession, root: str, last: int) -> dt.datetime | None:
+    """How far polls can be judged once all landed files are read: the last feed arrival.
+
+    Messages that end long before it are still to come, and verdicts are never
+    redone, so judging then stops at the last message.
+    """
+    seen = state.read_upto(spark, root, "arrivals_seen", last)
+    latest = {r["kind"]: r["seen_to"] for r in seen.groupBy("kind").agg(F.max("seen_to").alias("seen_to")).collect()}
+    feed_to, messages_to = latest.get("feed"), latest.get("message")
+    late = feed_to is not None and messages_to is not None and feed_to - messages_to > QUIET_MESSENGER
+    return messages_to if late else feed_to
+
+
 def _last_batch(spark: SparkSession, root: str):
     seen = state.read_table(spark, root, "arrivals_seen")
     return None if seen is None else seen.agg(F.max("batch")).first()[0]
@@ -229,10 +246,9 @@ def run_alert_stream(
     query.trigger(availableNow=True).start().awaitTermination()
     last = _last_batch(spark, root)
     if drain and last is not None:
-        seen = state.read_upto(spark, root, "arrivals_seen", last)
-        feed_to = seen.where(F.col("kind") == "feed").agg(F.max("seen_to")).first()[0]
-        if feed_to is not None:
-            judge_step(spark, root, config, f"d{last}", last, feed_to, True, close_delay_minutes, keys)
+        upto = _drained_to(spark, root, last)
+        if upto is not None:
+            judge_step(spark, root, config, f"d{last}", last, upto, True, close_delay_minutes, keys)
     config.unpersist()
     return root
 

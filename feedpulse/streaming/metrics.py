@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import bucket_start, hm_label, is_exact_action, ratio
 from feedpulse.plans.storage import job_folder
-from feedpulse.sources.tables import FUTURE_TOLERANCE_MINUTES, STALE_AFTER_DAYS
+from feedpulse.sources.tables import FUTURE_TOLERANCE_MINUTES
 from feedpulse.streaming import state
 from feedpulse.streaming.sources import stream_events
 
@@ -201,25 +201,37 @@ def intraday_metrics_stream(
     return spark.read.parquet(os.path.join(root, "intraday_metrics_table")).select(*STREAM_COLUMNS)
 
 
-def watermarked_metrics(events: DataFrame, delay: dt.timedelta) -> DataFrame:
-    """Append-mode bucket metrics: each bucket is emitted once the watermark passes its end."""
-    feed = F.col("kind") == "feed"
-    # Broken clocks (ahead of arrival, or stale by more than the validation limit) would drag the
-    # watermark forward or open buckets decades back, so they are dropped first.
-    current = accepted(events, dt.timedelta(days=STALE_AFTER_DAYS))
+def watermarked(events: DataFrame, delay: dt.timedelta) -> DataFrame:
+    """One source's rows with their ``bucket`` and a watermark on it.
+
+    Clocks ahead of arrival would drag the watermark forward, so those rows go
+    first. Old rows cannot, and are only dropped once the watermark has passed them.
+    """
+    ahead = F.col("ingested_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(FUTURE_TOLERANCE_MINUTES))
     # The watermark needs a zoned timestamp; the bucket start is computed zone-free and cast.
-    keyed = current.withColumn("bucket", bucket_start(F.col("time")).cast("timestamp"))
-    agg = (
-        keyed.withWatermark("bucket", f"{int(delay.total_seconds())} seconds")
-        .groupBy("bucket")
-        .agg(
-            F.count_if(feed).alias("feed_rows"),
-            F.size(F.collect_set(F.when(feed, F.col("user_id")))).cast("long").alias("dau"),
-            F.count_if(feed & is_exact_action(F.col("action"), "like")).alias("likes"),
-            F.count_if(feed & is_exact_action(F.col("action"), "view")).alias("views"),
-            F.count_if(~feed & F.col("receiver_id").isNotNull()).alias("sent"),
-            F.size(F.collect_set(F.when(~feed, F.col("user_id")))).cast("long").alias("messenger_users"),
-        )
+    keyed = events.where(F.col("time") <= ahead).withColumn("bucket", bucket_start(F.col("time")).cast("timestamp"))
+    return keyed.withWatermark("bucket", f"{int(delay.total_seconds())} seconds")
+
+
+def watermarked_metrics(events: DataFrame) -> DataFrame:
+    """Append-mode metrics of ``watermarked`` rows: each bucket is emitted once the watermark passes it.
+
+    Rows are first reduced to one per bucket and user, so no state row holds a bucket's users.
+    """
+    feed, known = F.col("kind") == "feed", F.col("user_id").isNotNull()
+    per_user = events.groupBy("bucket", "kind", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(feed & is_exact_action(F.col("action"), "like")).alias("likes"),
+        F.count_if(feed & is_exact_action(F.col("action"), "view")).alias("views"),
+        F.count("receiver_id").alias("sent"),
+    )
+    agg = per_user.groupBy("bucket").agg(
+        F.sum(F.when(feed, F.col("n")).otherwise(0)).alias("feed_rows"),
+        F.count_if(feed & known).alias("dau"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+        F.sum("sent").alias("sent"),
+        F.count_if(~feed & known).alias("messenger_users"),
     )
     ts = F.col("bucket").cast("timestamp_ntz")
     return agg.where(F.col("feed_rows") > 0).select(
@@ -249,8 +261,9 @@ def intraday_metrics_watermarked(
     """
     root = _job_root(spark, "intraday_watermarked", tables_dir, output_dir)
     table = os.path.join(root, "intraday_metrics_table")
+    events = stream_events(spark, tables_dir, max_files_per_trigger, lambda source: watermarked(source, delay))
     query = (
-        watermarked_metrics(stream_events(spark, tables_dir, max_files_per_trigger), delay)
+        watermarked_metrics(events)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)

@@ -4,13 +4,13 @@ A table is either a folder of Parquet files (how landing tables grow) or a
 single Parquet file; a file stream source needs a folder, so a single file is
 read from its folder through a file-name filter. Both streams are projected to
 one shape and tagged with ``kind`` ('feed' or 'message') before the union, so
-downstream operators see a single stream and Spark tracks one watermark per
-source.
+downstream operators see a single stream.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,16 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def stream_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed actions and messages as one stream: ``kind, user_id, action, receiver_id, time, ingested_at, os``."""
+def stream_events(
+    spark: SparkSession,
+    tables_dir: str,
+    max_files_per_trigger: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> DataFrame:
+    """Feed actions and messages as one stream: ``kind, user_id, action, receiver_id, time, ingested_at, os``.
+
+    ``prepare`` is applied to each source by itself, as a watermark of its own must be.
+    """
     feed = stream_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, max_files_per_trigger)
     messages = stream_table(
         spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, max_files_per_trigger
@@ -55,7 +63,7 @@ def stream_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
         "ingested_at",
         "os",
     )
-    return f.unionByName(m)
+    return prepare(f).unionByName(prepare(m))
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:

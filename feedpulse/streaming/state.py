@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from feedpulse.plans.storage import read_if_written
 
 
 def write_part(
@@ -35,11 +36,7 @@ def write_part(
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Table ``name`` with its partition columns, or None before anything was written."""
-    path = os.path.join(root, name)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, os.path.join(root, name))
 
 
 def read_upto(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:

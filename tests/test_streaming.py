@@ -80,6 +80,17 @@ def test_alert_stream_equals_batch_and_survives_a_restart(spark, source, out_dir
     assert again == got
 
 
+def test_alerts_wait_for_messages_that_land_days_late(spark, source, out_dir):
+    landing = _land(source, 8)
+    late = [os.path.join(landing, "message_actions.parquet", f"part-{i:03d}.parquet") for i in (6, 7)]
+    for path in late:
+        os.rename(path, path + ".held")
+    alerts.alert_stream_job(spark, landing, output_dir=out_dir)
+    for path in late:
+        os.rename(path + ".held", path)
+    assert rows_of(alerts.alert_stream_job(spark, landing, output_dir=out_dir)) == _batch_alerts(spark, source)
+
+
 def test_metrics_stream_is_complete_after_a_restart(spark, source, out_dir, data_dir):
     landing = _land(source, CHUNKS, only=3)
     metrics.intraday_metrics_stream(spark, landing, output_dir=out_dir, max_files_per_trigger=1).collect()
@@ -95,8 +106,8 @@ def test_watermarked_stream_emits_each_bucket_once(spark, source, out_dir):
     assert rows
     assert len({r["ts"] for r in rows}) == len(rows)
     # A bucket emitted once can only have missed rows, never gained any: its counts stay within
-    # those of all rows with a sane clock (at most 30 days behind arrival).
-    bound_sql = metrics.INTRADAY_METRICS_STREAM_SQL.replace("INTERVAL 1 DAY", "INTERVAL 30 DAY")
+    # those of all rows whose clock isn't ahead of their arrival.
+    bound_sql = metrics.INTRADAY_METRICS_STREAM_SQL.replace("INTERVAL 1 DAY", "INTERVAL 36500 DAY")
     full = {r[0]: r for r in duck(source).execute(bound_sql).fetchall()}
     for r in rows:
         assert r["ts"] in full
