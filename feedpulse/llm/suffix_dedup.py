@@ -50,6 +50,13 @@ class Suffixes(NamedTuple):
     def pick(self, which: np.ndarray) -> Suffixes:
         return Suffixes(*(column[which] for column in self))
 
+    def packed(self) -> Suffixes:
+        """The same in the narrowest types, as an index keeps millions of them."""
+        return Suffixes(self.key, self.doc, self.start.astype(np.uint32), self.width.astype(np.uint8))
+
+
+NOTHING = Suffixes(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
+
 
 def _joined(a: np.ndarray, b: np.ndarray, at: int) -> np.ndarray:
     """Hashes of strings made of one hashed in ``a`` and, ``at`` bytes later, one hashed in ``b``."""
@@ -77,7 +84,7 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray) ->
     hashes = _fingerprints(data)
     gram, string = hashes[GRAM], hashes[MATCH]
     if len(string) == 0:
-        return Suffixes(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
+        return NOTHING
     reach, n = MATCH - GRAM + 1, 1
     smallest = (ta.mix64(gram) & HIGH) | np.arange(len(gram), dtype=np.uint64)
     while 2 * n <= reach:
@@ -126,8 +133,10 @@ class Levels:
 
     def close(self) -> tuple[Suffixes, Suffixes]:
         """All levels in one, and the suffixes known from earlier documents."""
-        nothing = Suffixes(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
-        index = self._scan(nothing, *self.arrays)
+        nothing = NOTHING.packed()
+        while len(self.arrays) > 1:
+            self.arrays.append(self._scan(self.arrays.pop(), self.arrays.pop()))
+        index = self.arrays.pop() if self.arrays else nothing
         return index, Suffixes(*map(np.concatenate, zip(nothing, *self.known, strict=True)))
 
 
@@ -152,8 +161,8 @@ def _gathered(table: pa.Table) -> tuple[Suffixes, Suffixes]:
     for row in table.select(["docs", "counts", "start", "width", "key"]).to_batches():
         for docs, counts, start, width, key in zip(*(c.to_pylist() for c in row.columns), strict=True):
             doc = np.repeat(np.frombuffer(docs, np.int64), np.frombuffer(counts, "<u4"))
-            start, width = np.frombuffer(start, "<u4").astype(np.int64), np.frombuffer(width, "u1").astype(np.int64)
-            levels.add(Suffixes(np.frombuffer(key, np.uint64), doc, start, width))
+            found = Suffixes(np.frombuffer(key, np.uint64), doc, np.frombuffer(start, "<u4"), np.frombuffer(width, "u1"))
+            levels.add(found.packed())
     return levels.close()
 
 
@@ -265,9 +274,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A character that is cut in two by the end of a removed run goes as a whole.
     """
-    reduced = remove_repeated_passages(docs).dropDuplicates(["doc_id"])
+    reduced = remove_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    shorter = reduced.where("n_removed > 0").select(F.col("doc_id").alias("reduced_id"), text.alias("reduced_text"))
+    shorter = reduced.select(F.col("doc_id").alias("reduced_id"), text.alias("reduced_text"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     joined = rows.join(shorter, F.col("doc_id") == F.col("reduced_id"), "left")
     new = F.when(F.col("reduced_id").isNotNull(), F.col("reduced_text")).otherwise(F.col("row.text"))
