@@ -76,6 +76,7 @@ def app_daily(
     start: dt.datetime,
     end: dt.datetime,
     membership_delay: dt.timedelta | None = None,
+    later_mornings: int = 0,
 ) -> DataFrame:
     """The six app metrics per day that has a feed or a message row, aligned on ``day``.
 
@@ -85,6 +86,9 @@ def app_daily(
     evaluation instant (``membership_delay`` None, ``first_sent`` already cut
     there) or before ``day + membership_delay`` (one membership per report
     morning, for backfills). Counts of absent series are 0 and ratios NULL.
+
+    With ``later_mornings``, the array ``both_later`` adds ``dau_both`` as known 0, 1, ...
+    mornings after the day's own, for charts that show the day again in later reports.
     """
     user_days = (
         within(feed, start, end)
@@ -92,16 +96,22 @@ def app_daily(
         .agg(F.count(F.lit(1)).alias("events"))
     )
     joined = user_days.join(first_sent.select("user_id", "first_sent"), "user_id", "left")
-    if membership_delay is None:
-        member = F.col("first_sent").isNotNull()
-    else:
-        member = F.coalesce(F.col("first_sent") < F.col("day").cast("timestamp_ntz") + F.lit(membership_delay), F.lit(False))
+
+    def known_member(mornings: int) -> Column:
+        if membership_delay is None:
+            return F.col("first_sent").isNotNull()
+        known_at = F.col("day").cast("timestamp_ntz") + F.lit(membership_delay + dt.timedelta(days=mornings))
+        return F.coalesce(F.col("first_sent") < known_at, F.lit(False))
+
+    member = known_member(0)
     known = F.col("user_id").isNotNull()
     feed_daily = joined.groupBy("day").agg(
         F.count("user_id").alias("dau"),
         F.coalesce(F.sum(F.when(known, F.col("events"))), F.lit(0).cast("long")).alias("feed_events"),
         F.count_if(known & member).alias("dau_both"),
         F.count_if(known & ~member).alias("dau_feed_only"),
+        *([F.array(*[F.count_if(known & known_member(n)) for n in range(later_mornings + 1)]).alias("both_later")]
+          if later_mornings else []),
     )
     msg_daily = (
         within(messages, start, end)
@@ -117,6 +127,7 @@ def app_daily(
         round_even(ratio(F.col("feed_events"), F.col("messages")), 3).alias("event_ratio"),
         round_even(ratio(F.col("feed_events"), F.col("dau")), 3).alias("feed_per_user"),
         round_even(ratio(F.col("messages"), F.col("messenger_users")), 3).alias("messages_per_user"),
+        *(["both_later"] if later_mornings else []),
     )
 
 

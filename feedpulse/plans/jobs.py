@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ FEED_REPORT_JOB_COLUMNS = [
 ]
 APP_REPORT_COLUMNS = ["day", *reports.APP_METRICS, "caption"]
 ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label", "caption"]
+CHART_DAYS = 7
 REPORT_TABLE_COLUMNS = ["section", "metric", "series_day", "value", "status", "pct", "caption", "report", "day"]
 
 
@@ -131,6 +133,19 @@ def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+def _publish_reports(daily_wide: DataFrame, rows_of: Callable[[DataFrame], DataFrame], path: str) -> None:
+    """Write the report rows that ``rows_of`` makes from the daily metrics.
+
+    Summaries, captions and charts all start from these few rows, one a day, so they
+    are kept while writing instead of being computed from the events for each.
+    """
+    daily_wide = daily_wide.persist()
+    try:
+        _overwrite_partitions(rows_of(daily_wide), path, "report", "day")
+    finally:
+        daily_wide.unpersist()
+
+
 def _report_folder(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
     root = output_dir or job_folder(spark, "reports", tables_dir)
     return os.path.join(root, "report_table")
@@ -175,11 +190,16 @@ def _chart_rows(report: str, daily_wide: DataFrame, spine: DataFrame, metrics: t
     """Seven-day panel rows for every report day of ``spine``.
 
     Each daily row belongs to the charts of the seven report days from its own
-    day on, so it is expanded seven times and equi-joined to the spine.
+    day on, so it is expanded seven times and equi-joined to the spine. Where it has
+    ``both_later``, each chart shows the membership known at its own report's morning.
     """
-    long = reports.long_series(daily_wide, metrics).withColumnRenamed("day", "series_day")
-    expanded = long.withColumn("day", F.explode(F.sequence(F.col("series_day"), F.date_add("series_day", 6))))
-    joined = expanded.join(spine, "day")
+    shown = daily_wide.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(CHART_DAYS - 1))))
+    if "both_later" in daily_wide.columns:
+        both = F.coalesce(F.get("both_later", "later"), "dau_both")
+        shown = shown.withColumns({"dau_both": both, "dau_feed_only": F.col("dau_both") + F.col("dau_feed_only") - both})
+    values = [F.col(m).cast("double").alias(m) for m in metrics]
+    shown = shown.select(F.col("day").alias("series_day"), F.date_add("day", F.col("later")).alias("day"), *values)
+    joined = shown.join(spine, "day").unpivot(["day", "series_day"], list(metrics), "metric", "value")
     return joined.select(
         F.lit("chart").alias("section"),
         "metric",
@@ -230,11 +250,14 @@ def _feed_reports(
     # Metrics of every day any report or chart of the range needs, in one aggregation.
     wide = daily.daily_feed_metrics(feed, midnight(first - dt.timedelta(days=6)), midnight(last + dt.timedelta(days=1)))
     spine = reports.day_spine(spark, first, last)
-    rows = reports.feed_report_rows(wide, spine, rule)
-    summary = _summary_rows("feed", rows, reports.FEED_REPORT_METRICS, with_status=True)
-    chart = _chart_rows("feed", wide, spine, reports.FEED_REPORT_METRICS)
+
+    def report_rows(wide: DataFrame) -> DataFrame:
+        rows = reports.feed_report_rows(wide, spine, rule)
+        summary = _summary_rows("feed", rows, reports.FEED_REPORT_METRICS, with_status=True)
+        return summary.unionByName(_chart_rows("feed", wide, spine, reports.FEED_REPORT_METRICS))
+
     path = _report_folder(spark, tables_dir, output_dir)
-    _overwrite_partitions(summary.unionByName(chart), path, "report", "day")
+    _publish_reports(wide, report_rows, path)
     return read_feed_reports(spark, path, first, last)
 
 
@@ -272,24 +295,26 @@ def _app_reports(
     output_dir: str | None,
 ) -> DataFrame:
     """Report rows for ``[first, last]``: membership fixed at ``as_of`` when given, else known at
-    ``day + membership_delay`` for each day (and each chart day) separately."""
+    ``day + membership_delay`` for each report day, its chart included."""
     feed = load_feed_actions(spark, tables_dir)
     messages = load_message_actions(spark, tables_dir)
     cutoff = as_of if as_of is not None else midnight(last) + membership_delay
     first_sent = audience.messenger_senders(messages, cutoff)
     aligned = reports.app_daily(
         feed, messages, first_sent, midnight(first - dt.timedelta(days=6)), midnight(last + dt.timedelta(days=1)),
-        None if as_of is not None else membership_delay,
+        membership_delay, later_mornings=0 if as_of is not None else CHART_DAYS - 1,
     )
     # With senders but no feed rows, a published ratio is 0 over their number.
     quiet_feed = F.when(F.col("messages_per_user").isNotNull(), F.lit(0.0))
     aligned = aligned.withColumns({c: F.coalesce(c, quiet_feed) for c in ("user_ratio", "event_ratio")})
     spine = reports.day_spine(spark, first, last)
-    rows = reports.app_report_rows(aligned, spine)
-    summary = _summary_rows("app", rows, reports.APP_METRICS, with_status=False)
-    chart = _chart_rows("app", aligned, spine, reports.APP_METRICS)
+
+    def report_rows(aligned: DataFrame) -> DataFrame:
+        summary = _summary_rows("app", reports.app_report_rows(aligned, spine), reports.APP_METRICS, with_status=False)
+        return summary.unionByName(_chart_rows("app", aligned, spine, reports.APP_METRICS))
+
     path = _report_folder(spark, tables_dir, output_dir)
-    _overwrite_partitions(summary.unionByName(chart), path, "report", "day")
+    _publish_reports(aligned, report_rows, path)
     return read_app_reports(spark, path, first, last)
 
 
