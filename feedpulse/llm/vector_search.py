@@ -133,6 +133,11 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFr
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, with components in 256ths."""
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+
+    def whole(x: Column) -> Column:
+        # Larger numbers are whole already. NaN, which Spark ranks above all numbers, and infinities stay as they are.
+        return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+    vector = F.transform("embedding", lambda x: whole(x.cast("double") * 256))
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", vector.alias("vector"))
     return top_products(vectors, F.col("vec_id") % 50 == 0)

@@ -116,6 +116,14 @@ def test_search_is_exact(spark):
         assert found[q] == [(i, -s) for s, i in scores[:5]]
 
 
+def test_search_leaves_out_embeddings_that_are_not_finite(spark, out_dir):
+    rows = [(0, [1.0, 0.5]), (1, [2.0, 0.0]), (2, [-1.0, 0.001]), (3, [float("inf"), 0.0]), (4, [float("nan"), 9.0])]
+    rows += [(5, [0.0, float("-inf")]), (6, [None, 9.0]), (7, None), (50, [float("inf"), 1.0]), (100, [float("nan")])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{out_dir}/embeddings.parquet")
+    found = vector_search.nearest_vectors(spark, out_dir).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 512 * 256), (0, 2, 2, -256 * 256)]
+
+
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     found = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
