@@ -47,7 +47,22 @@ def test_shards_are_even_and_keep_groups(spark):
     homes = defaultdict(set)
     for r in placed:
         homes[r["link"]].add(r["shard"])
-    assert sum(len(homes[i]) == 1 for i in range(100)) >= 80
+    assert all(len(homes[i]) == 1 for i in range(100))
+
+
+@pytest.mark.parametrize(("hot", "alone"), [(1500, 300), (0, 0)])
+def test_shards_cut_no_more_groups_than_needed(spark, hot, alone):
+    rows = [(i, i // 3) for i in range(2700)] + [(i, -1) for i in range(3000, 3000 + hot)]
+    rows += [(i, None) for i in range(5000, 5000 + alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, link long")
+    homes, count = defaultdict(set), Counter()
+    for r in sharding.balanced_shards(docs, F.col("link"), carried=("doc_id", "link")).collect():
+        homes[r["link"]].add(r["shard"])
+        count[r["shard"]] += 1
+    assert sum(count.values()) == len(rows) and max(count.values()) - min(count.values()) <= 1
+    assert len(homes[-1]) == -(-hot // max(count.values()))
+    # Without single documents to fill gaps, a group may be left over for each shard but one.
+    assert sum(len(homes[i]) > 1 for i in range(900)) <= (0 if alone else 7)
 
 
 def test_shards_of_odd_rows(nameless_docs, no_docs):
