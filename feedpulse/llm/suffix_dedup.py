@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import text_arrays as ta
-from feedpulse.llm.tables import read_table, record_batch, written
+from feedpulse.llm.tables import read_table, record_batch, with_own_ids, written
 
 MATCH = 50
 GRAM = 8
@@ -273,15 +273,18 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with reduced texts; documents of which nothing but white space is left are dropped.
 
     A character that is cut in two by the end of a removed run goes as a whole.
+    Different texts under one ``doc_id`` count as documents of their own.
     """
-    reduced = remove_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
+    docs = with_own_ids(docs).withColumn("_id", F.when(F.col("doc_id").isNotNull(), F.col("_id")))
+    named = docs.select(F.col("_id").alias("doc_id"), "text")
+    reduced = remove_repeated_passages(named).where("n_removed > 0").dropDuplicates(["doc_id"])
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     shorter = reduced.select(F.col("doc_id").alias("reduced_id"), text.alias("reduced_text"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    joined = rows.join(shorter, F.col("doc_id") == F.col("reduced_id"), "left")
+    rows = docs.select(F.struct("*").alias("row"), "_id")
+    joined = rows.join(shorter, F.col("_id") == F.col("reduced_id"), "left")
     new = F.when(F.col("reduced_id").isNotNull(), F.col("reduced_text")).otherwise(F.col("row.text"))
     kept = joined.select(F.col("row").withField("text", new).alias("row"))
-    return kept.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*")
+    return kept.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*").drop("_id")
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+from feedpulse.llm.overlap_join import one_of_each_group
 from feedpulse.llm.suffix_dedup import without_repeated_passages
 
 
@@ -7,3 +8,21 @@ def test_documents_lose_what_an_earlier_one_has_and_repeated_rows_stay(spark):
     left = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert left.columns == ["doc_id", "text", "source"]
     assert sorted(map(tuple, left.collect())) == [(1, passage, "a"), (2, "own start ", "b"), (2, "own start ", "b")]
+
+
+def test_texts_without_an_id_of_their_own_stay(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in ("ash", "birch", "cedar", "elm"))
+    rows = [(5, a), (5, b), (5, b), (None, c), (None, d), (None, c + " end"), (3, b + " end"), (None, a), (6, None), (6, "")]
+    docs = spark.createDataFrame([(text, i) for i, text in rows], "text string, doc_id long")
+    left = one_of_each_group(docs)
+    assert left.columns == ["text", "doc_id"]
+    found = {(r["doc_id"], r["text"]) for r in left.collect()}
+    assert {(5, a), (3, b + " end"), (None, d), (6, None), (6, "")} < found and left.count() == 6
+    assert len(found & {(None, c), (None, c + " end")}) == 1
+
+
+def test_texts_under_one_id_are_reduced_each(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, passage), (2, "own start " + passage), (2, "something else"), (None, "no id")]
+    left = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(map(tuple, left.collect())) == {(1, passage), (2, "own start "), (2, "something else"), (None, "no id")}

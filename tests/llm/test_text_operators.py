@@ -163,6 +163,7 @@ def test_repeated_rows_and_rows_without_id(nameless_docs):
     assert sorted(r[2] for r in suffix_dedup.remove_repeated_passages(nameless_docs).collect()) == [0, 0, 0, 0, 80]
     found = [(r[0], r[2]) for r in overlap_join.near_duplicates(nameless_docs).collect()]
     assert Counter(found) == {(7, 7): 2, (9, 7): 1, (None, 7): 1, (None, None): 1}
-    assert [r["doc_id"] for r in overlap_join.one_of_each_group(nameless_docs).collect()] == [7]
+    kept = [(r["doc_id"], r["text"] is None) for r in overlap_join.one_of_each_group(nameless_docs).collect()]
+    assert Counter(kept) == {(7, False): 1, (None, True): 1}
     assert packing.pack_documents(nameless_docs).count() == 5
     assert fertility_rules.fertility_rules(nameless_docs).count() == 5
