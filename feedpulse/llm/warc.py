@@ -7,6 +7,7 @@ there, and reports the bytes in between as quarantined.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import re
@@ -24,7 +25,11 @@ RECORDS_PER_FILE = 10_000
 ROWS_OUT = 200
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+START = re.compile(VERSION.pattern + rb"|\x1f\x8b\x08")
+CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\b")
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 RECORDS = (
     "path string, position long, length long, status string, record_type string, record_id string, "
     "refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
@@ -84,18 +89,31 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
     _records(pages, date).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without the lines that give the length of its chunks."""
+    parts, at = [], 0
+    while (size := CHUNK.match(body, at)) and int(size[1], 16):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : end])
+        at = end + 2
+    return b"".join(parts)
+
+
+def _has_digest(payload: bytes, digest: str) -> bool:
+    """Whether ``payload`` has the ``digest``, in hexadecimal or base 32; one in another form is not judged."""
+    name, _, value = digest.rpartition(":")
+    name, value = name.lower().replace("-", "") or "sha1", value.rstrip("=")
+    if name not in DIGESTS:
+        return True
+    found = hashlib.new(name, payload).digest()
+    forms = {len(form): form for form in (found.hex().upper(), base64.b32encode(found).decode().rstrip("="))}
+    return forms.get(len(value), value.upper()) == value.upper()
+
+
 def _parse(data: bytes, at: int) -> tuple[int, dict, bytes] | None:
-    """End, headers and block of the record that starts at ``at``, or None if it fails a check."""
-    if data.startswith(b"\x1f\x8b", at):
-        member = zlib.decompressobj(31)
-        try:
-            inner = member.decompress(memoryview(data)[at:])
-        except zlib.error:
-            return None
-        found = _parse(inner, 0) if member.eof and not inner.startswith(b"\x1f\x8b") else None
-        return found and (len(data) - len(member.unused_data), found[1], found[2])
+    """End, headers and block of the plain record that starts at ``at``, or None if it fails a check."""
     head = data.find(b"\r\n\r\n", at)
-    if not START.match(data, at) or head < 0:
+    if not VERSION.match(data, at) or head < 0:
         return None
     lines = data[at:head].decode("utf-8", "replace").split(CRLF)[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -104,9 +122,11 @@ def _parse(data: bytes, at: int) -> tuple[int, dict, bytes] | None:
     if data[end : end + 4] != b"\r\n\r\n":
         return None
     block = data[head + 4 : end]
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    if headers.get("warc-type") == "response" and len(digest) == 40:
-        if hashlib.sha1(_payload(headers, block)).hexdigest() != digest.lower():
+    digest = headers.get("warc-payload-digest", "")
+    if headers.get("warc-type") == "response" and not _has_digest(payload := _payload(headers, block), digest):
+        # Some writers take the digest of a chunked body after joining its chunks.
+        chunked = CHUNKED.search(block[: len(block) - len(payload)])
+        if not chunked or not _has_digest(_unchunked(payload), digest):
             return None
     return end + 4, headers, block
 
@@ -116,18 +136,40 @@ def _payload(headers: dict, block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
-    """Position, length, headers and block of each sound record; for a damaged stretch the headers are None."""
+def _member(data: bytes, at: int) -> tuple[int, Iterator[tuple[dict | None, bytes]]] | None:
+    """End and contents of the gzip member that starts at ``at``, or None if it is torn or has no sound record."""
+    member = zlib.decompressobj(31)
+    try:
+        inner = member.decompress(memoryview(data)[at:])
+    except zlib.error:
+        return None
+    records = ((headers, block) for _, _, headers, block in salvage(inner, VERSION))
+    first = list(itertools.islice(records, 2))  # a damaged stretch is followed by a sound record or by nothing
+    if not member.eof or all(headers is None for headers, _ in first):
+        return None
+    return len(data) - len(member.unused_data), itertools.chain(first, records)
+
+
+def salvage(data: bytes, start: re.Pattern = START) -> Iterator[tuple[int, int, dict | None, bytes]]:
+    """Position, length, headers and block of each sound record; for a damaged stretch the headers are None.
+
+    What lies in one gzip member has the member's position and length.
+    """
     at = damaged = 0
     while at < len(data):
-        found = _parse(data, at)
+        if start is START and data.startswith(b"\x1f\x8b", at):
+            found = _member(data, at)
+        else:
+            found = _parse(data, at)
+            found = found and (found[0], [found[1:]])
         if found:
             if damaged < at:
                 yield damaged, at - damaged, None, b""
-            yield at, found[0] - at, found[1], found[2]
+            for headers, block in found[1]:
+                yield at, found[0] - at, headers, block
             at = damaged = found[0]
         else:
-            after = START.search(data, at + 1)
+            after = start.search(data, at + 1)
             at = after.start() if after else len(data)
     if damaged < len(data):
         yield damaged, len(data) - damaged, None, b""
@@ -152,10 +194,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every sound record of the WARC files in ``path``, plain or with one gzip member per record.
+    """Every sound record of the WARC files in ``path``, plain or in gzip members of one or more records.
 
     Damaged stretches are rows with ``status`` 'quarantined', their position and
-    their length. A file passes through one task, so files should stay below about
+    their length; inside a gzip member these are the member's. A file passes through one task, so files should stay below about
     a gigabyte. An empty file gives no row.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content").where("length(content) > 0")

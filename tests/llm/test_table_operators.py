@@ -1,5 +1,6 @@
 """Mixing, sharding, archives, rollups and vector search on small invented tables."""
 
+import base64
 import gzip
 import hashlib
 from collections import Counter, defaultdict
@@ -101,6 +102,26 @@ def test_salvage_skips_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_reads_all_records_of_a_member_and_base32_digests():
+    def record(i, body, digested=None, http=""):
+        digest = base64.b32encode(hashlib.sha1(digested or body).digest()).decode()
+        block = http.encode() + body
+        kind = "Content-Type: application/http\r\n" if http else ""
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{i}>\r\n{kind}WARC-Payload-Digest: sha1:{digest}\r\n"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    chunked = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    plain = [record(0, b"zero"), record(1, b"one"), record(2, b"3\r\ntwo\r\n0\r\n\r\n", b"two", chunked), record(3, b"three")]
+    plain[1] = plain[1].replace(b"\r\n\r\none", b"\r\n\r\n0ne")  # deliberately corrupted
+    whole = gzip.compress(b"".join(plain))
+    for data in (b"".join(plain), whole):
+        found = list(warc.salvage(data))
+        assert [h and h["warc-record-id"] for _, _, h, _ in found] == ["<0>", None, "<2>", "<3>"]
+    assert {(at, n) for at, n, _, _ in found} == {(0, len(whole))}
+    found = list(warc.salvage(whole + b"junk" + gzip.compress(plain[3] + b"rest")))
+    assert [h and h["warc-record-id"] for _, _, h, _ in found] == ["<0>", None, "<2>", "<3>", None, "<3>", None]
+
+
 def test_rollups_count_each_batch_once(spark, out_dir):
     columns = "change string, source string, lang string, tokenizer string, text string"
     load = [("insert", s, None, "byte_bpe_50k", t) for s, t in (("a", "one two"), ("a", "three"), (None, None))]
