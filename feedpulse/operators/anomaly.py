@@ -146,8 +146,13 @@ def number_text(col: Column, decimals: int = 3) -> Column:
 
 def alert_rows(judged_latest: DataFrame, config: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per alerting latest verdict: label, value (3 decimals), deviation label and caption."""
+    return described_verdicts(judged_latest.where(F.col("is_alert")), config, keys).drop("is_alert")
+
+
+def described_verdicts(judged: DataFrame, config: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Verdicts as an alert message shows them, alerting or not: the columns of :func:`alert_rows` and ``is_alert``."""
     labels = sized_side(config.select("metric", "label"))
-    hits = judged_latest.where(F.col("is_alert")).join(labels, "metric")
+    hits = judged.join(labels, "metric")
     value = round_even(F.col("value"), 3)
     caption = F.format_string(
         "%s is outside its expected range at %s: %s (%s against the previous bucket)",
@@ -157,7 +162,7 @@ def alert_rows(judged_latest: DataFrame, config: DataFrame, keys: Sequence[str]
         F.col("deviation_label"),
     )
     return hits.select(
-        *keys, "metric", "ts", "label", value.alias("value"), "deviation_label", caption.alias("caption")
+        *keys, "metric", "ts", "label", value.alias("value"), "deviation_label", caption.alias("caption"), "is_alert"
     )
 
 

@@ -1,26 +1,30 @@
-"""Streaming alert job: each bucket judged once, ``close_delay`` after it closes.
-
-The stream delivers both event tables in arrival (``ingested_at``) order. A
-bucket ``[s, s + 15 min)`` is judged at poll ``p = s + 15 min + close_delay``
-on the rows that had arrived by ``p``, with exactly the alert run's rules, if
-it holds such a feed row; later rows never revise that verdict.
-
-Per micro-batch the job stores arrival increments (see
-:mod:`feedpulse.operators.polls`), the users it sees for the first time per
-bucket, and the newest arrival time seen per source.
-Polls become decidable once both sources have delivered rows past them: every
-row visible at such a poll is then stored. The step judges the buckets whose
-poll falls between the previous step's horizon and the new one, writes their
-verdicts and alerts under its own step id (so a replayed batch overwrites
-rather than duplicates), and records the horizon it reached. After the landed
-events are drained, one more step judges the polls up to the last feed arrival.
-The alert table therefore holds every ``(metric, ts)`` at most once.
+"""Streaming alert job: each bucket judged on what had arrived ``close_delay`` after it closed.
+
+A bucket ``[s, s + 15 min)`` is judged at poll ``p = s + 15 min + close_delay``
+on the rows with ``ingested_at <= p``, with exactly the alert run's rules, if it
+holds such a feed row. Polls take place up to the newest feed arrival.
+
+The two sources need not land together: messages may reach the stream minutes
+or days after the feed rows that arrived at the same time. A batch can change
+only the verdicts of polls at or after the earliest arrival among its rows, so
+it judges those polls again, next to the new ones, and the newest verdict of a
+bucket counts. A pause of the messenger thus delays no alert, and messages that
+land late correct the verdicts made without them; rows that arrived after a
+poll never do.
+
+Per micro-batch the job keeps arrival increments (see
+:mod:`feedpulse.operators.polls`), each user's first arrival in a bucket, the
+arrival range of each source and the verdicts. Buckets that no further arrival
+can change are forgotten. The verdicts are published as ``verdict_table``, one
+row per judged metric and bucket, by replacing the dates a batch touched;
+:func:`published_alerts` reads the alerts from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +32,15 @@ from pyspark.sql import functions as F
 from feedpulse.functions import ntz
 from feedpulse.operators import anomaly, polls
 from feedpulse.plans.replays import CLOSING_VERDICTS_BY_OS_SQL, CLOSING_VERDICTS_SQL
-from feedpulse.plans.storage import job_folder
+from feedpulse.operators.timeframe import midnight
+from feedpulse.plans.storage import job_folder, read_if_written
 from feedpulse.sources import load_monitored_metrics
-from feedpulse.streaming import state
 from feedpulse.streaming.sources import split_events, stream_events
+from feedpulse.streaming.state import BatchTable
 
 CLOSE_DELAY_MINUTES = 5
+SOURCES = ("feed", "message")
+VERDICT_TABLE = "verdict_table"
 STREAM_ALERT_COLUMNS = ["metric", "ts", "label", "value", "deviation_label"]
 
 # Equivalent DuckDB SQL: the alerts of every bucket judged at its closing poll, default delay.
@@ -50,149 +57,158 @@ ALERT_STREAM_JOB_BY_OS_SQL = (
 )
 
 
-# A pause in arriving messages that still counts as nobody writing, not as messages being late.
-QUIET_MESSENGER = dt.timedelta(hours=6)
-
-
 def _config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.enabled_metrics(load_monitored_metrics(spark, tables_dir))
 
 
-def _previous_horizon(spark: SparkSession, root: str, step: str):
-    """``(instant, inclusive)`` reached by earlier steps, or ``(None, False)`` before the first."""
-    marks = state.read_table(spark, root, "horizons")
+def _seen(marks: DataFrame | None) -> dict[str, dt.datetime]:
+    """Newest arrival of each source that has delivered rows."""
     if marks is None:
-        return None, False
-    last = marks.where(F.col("step") != step).orderBy(F.col("hi").desc(), F.col("inclusive").desc()).first()
-    return (None, False) if last is None else (last["hi"], bool(last["inclusive"]))
+        return {}
+    return {r["kind"]: r["last"] for r in marks.groupBy("kind").agg(F.max("last_arrival").alias("last")).collect()}
 
 
-def judge_step(
-    spark: SparkSession,
-    root: str,
-    config: DataFrame,
-    step: str,
-    upto_batch: int,
-    hi: dt.datetime,
-    hi_inclusive: bool,
-    close_delay_minutes: int,
-    keys: tuple[str, ...] = (),
-) -> None:
-    """Judge the buckets whose closing poll lies after the previous horizon and before ``hi``."""
-    lo, lo_inclusive = _previous_horizon(spark, root, step)
-    counts = state.read_upto(spark, root, "arrival_counts", upto_batch)
-    new_users = state.read_upto(spark, root, "new_users", upto_batch)
-    if counts is not None and new_users is not None:
-        if lo is not None:
-            # A poll's series starts at midnight of the day before it; older days are not read.
-            first_day = (lo - dt.timedelta(days=1)).date()
-            counts = counts.where(F.col("date") >= F.lit(first_day))
-            new_users = new_users.where(F.col("date") >= F.lit(first_day))
-        due = polls.closing_polls(counts, close_delay_minutes)
-        p = F.col("poll_ts")
-        due = due.where(p <= ntz(hi) if hi_inclusive else p < ntz(hi))
-        if lo is not None:
-            due = due.where(p > ntz(lo) if lo_inclusive else p >= ntz(lo))
-        state_rows = polls.state_from_increments(
-            counts.drop("batch", "date"), new_users.drop("batch", "date"), due, close_delay_minutes, keys
-        )
-        judged = polls.judged_on_close(polls.judge_polls(state_rows, config, keys=keys), close_delay_minutes)
-        judged = judged.withColumn("date", F.to_date("ts")).cache()
-        state.write_part(judged, root, "verdicts", "step", step, compact=True)
-        found = anomaly.alert_rows(judged, config, keys).withColumn("date", F.to_date("ts"))
-        state.write_part(found, root, "alert_table", "step", step, compact=True)
-        judged.unpersist()
-    mark = spark.createDataFrame([(hi, hi_inclusive)], "hi timestamp_ntz, inclusive boolean")
-    state.write_part(mark, root, "horizons", "step", step, by_date=False, compact=True)
+def _settled_before(seen: dict[str, dt.datetime]) -> dt.datetime | None:
+    """Midnight from which polls may still change: that of the slower source's newest arrival.
 
+    None while a source has delivered nothing yet, since its rows may come from any time.
+    """
+    return midnight(min(seen.values()).date()) if len(seen) == len(SOURCES) else None
 
-def _batch_step(root: str, config: DataFrame, close_delay_minutes: int, keys: tuple[str, ...] = ()):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        feed, messages = split_events(batch)
-        counts = polls.arrival_counts(feed, messages, close_delay_minutes, keys=keys).withColumn("date", _state_date())
-        users = polls.arrival_users(feed, messages, close_delay_minutes, keys=keys).withColumn("date", _state_date())
-        state.write_part(counts, root, "arrival_counts", "batch", batch_id, compact=True)
-        state.write_part(users, root, "arrival_users", "batch", batch_id)
-        fresh = _first_arrivals(spark, root, batch_id, keys)
-        state.write_part(fresh, root, "new_users", "batch", batch_id, compact=True)
-        seen = batch.groupBy("kind").agg(F.max("ingested_at").alias("seen_to"))
-        state.write_part(seen, root, "arrivals_seen", "batch", batch_id, by_date=False, compact=True)
-        batch.unpersist()
-        horizon = _seen_horizon(spark, root, batch_id)
-        if horizon is not None:
-            # Rows arriving at the horizon itself may still be on their way, so it stays open.
-            judge_step(spark, root, config, f"b{batch_id}", batch_id, horizon, False, close_delay_minutes, keys)
 
-    return process
+def _still_needed(rows: DataFrame, settled: dt.datetime | None) -> DataFrame:
+    # The series of a poll starts at midnight of the day before it.
+    return rows if settled is None else rows.where(F.col("ts") >= ntz(settled - dt.timedelta(days=1)))
 
 
-def _first_arrivals(spark: SparkSession, root: str, batch_id: int, keys: tuple[str, ...] = ()) -> DataFrame:
-    """This batch's ``(bucket, poll)`` counts of users not seen in the bucket by any earlier batch.
+def _first_arrivals(users: DataFrame, earlier: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
+    """``users`` that no earlier batch had in their bucket, or only with a later arrival poll (``was``)."""
+    if earlier is None:
+        return users.withColumn("was", F.lit(None).cast("timestamp_ntz"))
+    oldest = users.agg(F.min("ts")).first()[0]
+    if oldest is not None:
+        # Files are sorted by bucket, so row-group statistics skip the older part.
+        earlier = earlier.where(F.col("ts") >= ntz(oldest))
+    same = ["kind", "ts", "user_id", *keys]
+    known = earlier.groupBy(*same).agg(F.min("v").alias("was"))
+    known = known.select(*[F.col(c).alias(f"_e_{c}") for c in same], "was")
+    # Segment values such as a NULL OS must match themselves.
+    matches = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in same])
+    joined = users.join(known, matches, "left").select(*users.columns, "was")
+    return joined.where(F.col("was").isNull() | (F.col("v") < F.col("was")))
 
-    Batches arrive in arrival order, so a user's first batch holds their first
-    arrival poll. Only the event dates this batch touches are compared, so the
-    work follows the batch, and judging later reads these counts instead of
-    every stored ``(bucket, user)`` pair.
-    """
-    stored = state.read_upto(spark, root, "arrival_users", batch_id)
-    mine = stored.where(F.col("batch") == batch_id).drop("batch")
-    touched = mine.select("date").distinct()
-    # A pair first stored among the far-future buckets may come back under its own date later on.
-    earlier = stored.where(F.col("batch") < batch_id).join(
-        touched.unionByName(_far_future_date(spark)), "date", "left_semi"
-    )
-    # Segment values such as a NULL OS must match themselves, so keys compare null-safely.
-    cols = ["kind", "ts", "user_id", *keys]
-    seen = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in cols])
-    cond = F.col("kind") == F.col("_e_kind")
-    for c in cols[1:]:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-    fresh = mine.join(seen, cond, "left_anti")
-    return polls.new_user_counts(fresh.drop("date"), keys).withColumn("date", _state_date())
 
+def _user_steps(first: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per ``(bucket, poll)``: by how much the distinct users grow there.
 
-# Buckets more than two days after their rows' arrival (broken clocks) share one state partition,
-# so a few rows far ahead do not each open a folder per event date.
-FAR_FUTURE = dt.date(9999, 12, 31)
+    A user now known to have come earlier moves: one more at the new poll, one less at the old.
+    """
+    moves = F.array(
+        F.struct(F.col("v").alias("v"), F.lit(1).alias("step")), F.struct(F.col("was").alias("v"), F.lit(-1).alias("step"))
+    )
+    steps = first.select("kind", *keys, "ts", F.explode(moves).alias("m")).where(F.col("m.v").isNotNull())
+    return steps.groupBy(*keys, "ts", F.col("m.v").alias("v")).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("m.step"))), F.lit(0)).cast("long").alias(name)
+            for kind, name in (("feed", "dau"), ("message", "messenger_users"))
+        ]
+    )
 
 
-def _state_date():
-    day = F.to_date("ts")
-    return F.when(day > F.date_add(F.to_date("v"), 2), F.lit(FAR_FUTURE)).otherwise(day)
+def _added_up(keys: tuple[str, ...], columns: list[str]):
+    return lambda rows: rows.groupBy(*keys, "ts", "v").agg(*[F.sum(c).alias(c) for c in columns])
 
 
-def _far_future_date(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(FAR_FUTURE,)], "date date")
+def _newest(verdicts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The verdict of the newest batch on each metric and bucket."""
+    same = [*keys, "metric", "ts"]
+    rest = [c for c in verdicts.columns if c not in same]
+    return verdicts.groupBy(*same).agg(F.max_by(F.struct(*rest), "batch").alias("v")).select(*same, "v.*")
 
-def _seen_horizon(spark: SparkSession, root: str, batch_id: int, kinds=("feed", "message")):
-    """Newest arrival both sources have delivered by ``batch_id``; None until both have rows."""
-    seen = state.read_upto(spark, root, "arrivals_seen", batch_id)
-    if seen is None:
-        return None
-    latest = {r["kind"]: r["seen_to"] for r in seen.groupBy("kind").agg(F.max("seen_to").alias("seen_to")).collect()}
-    if any(latest.get(k) is None for k in kinds):
-        return None
-    return min(latest[k] for k in kinds)
 
+def _batch_step(root: str, config: DataFrame, close_delay_minutes: int, keys: tuple[str, ...] = ()):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks, counts, users, steps, verdicts = (
+            BatchTable(spark, root, name) for name in ("arrivals", "counts", "users", "user_steps", "verdicts")
+        )
+        marks.merge_if_due(batch_id, lambda m: m.groupBy("kind").agg(
+            F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")))
+        seen_before = _seen(marks.before(batch_id))
+        settled = _settled_before(seen_before)
+        same_user = ["kind", *keys, "ts", "user_id"]
+        for table, merge in (
+            (counts, _added_up(keys, polls.COUNT_COLUMNS)),
+            (steps, _added_up(keys, ["dau", "messenger_users"])),
+            (users, lambda u: u.groupBy(*same_user).agg(F.min("v").alias("v")).sortWithinPartitions("ts")),
+            (verdicts, lambda v: _newest(v, keys)),
+        ):
+            table.merge_if_due(batch_id, lambda rows, merge=merge: merge(_still_needed(rows, settled)))
 
-def _drained_to(spark: SparkSession, root: str, last: int) -> dt.datetime | None:
-    """How far polls can be judged once all landed files are read: the last feed arrival.
+        batch.persist()
+        feed, messages = split_events(batch)
+        arrived = batch.groupBy("kind").agg(
+            F.min("ingested_at").alias("first_arrival"), F.max("ingested_at").alias("last_arrival")
+        )
+        marks.write(arrived.coalesce(1), batch_id)
+        counts.write(polls.arrival_counts(feed, messages, close_delay_minutes, keys=keys).coalesce(1), batch_id)
+        found = polls.arrival_users(feed, messages, close_delay_minutes, keys=keys).persist()
+        first = _first_arrivals(found, users.before(batch_id), keys)
+        users.write(first.sortWithinPartitions("ts"), batch_id)
+        found.unpersist()
+        batch.unpersist()
+        new_users = users.slice(batch_id)
+        steps.write(_user_steps(new_users, keys).coalesce(1), batch_id)
+
+        seen = _seen(marks.upto(batch_id))
+        earliest = marks.slice(batch_id).agg(F.min("first_arrival")).first()[0]
+        last_poll = seen.get("feed")
+        if earliest is not None and "feed" in seen_before:
+            earliest = min(earliest, seen_before["feed"])
+        if settled is not None and earliest is not None:
+            earliest = max(earliest, settled)
+        judged = _judge(counts.upto(batch_id), steps.upto(batch_id), config, earliest, last_poll, close_delay_minutes, keys)
+        verdicts.write(judged.withColumn("batch", F.lit(batch_id)).coalesce(1), batch_id)
+        _publish(verdicts, batch_id, os.path.join(root, VERDICT_TABLE), keys)
 
-    Messages that end long before it are still to come, and verdicts are never
-    redone, so judging then stops at the last message.
-    """
-    seen = state.read_upto(spark, root, "arrivals_seen", last)
-    latest = {r["kind"]: r["seen_to"] for r in seen.groupBy("kind").agg(F.max("seen_to").alias("seen_to")).collect()}
-    feed_to, messages_to = latest.get("feed"), latest.get("message")
-    late = feed_to is not None and messages_to is not None and feed_to - messages_to > QUIET_MESSENGER
-    return messages_to if late else feed_to
+    return process
 
 
-def _last_batch(spark: SparkSession, root: str):
-    seen = state.read_table(spark, root, "arrivals_seen")
-    return None if seen is None else seen.agg(F.max("batch")).first()[0]
+def _judge(
+    counts: DataFrame,
+    steps: DataFrame,
+    config: DataFrame,
+    first_poll: dt.datetime | None,
+    last_poll: dt.datetime | None,
+    close_delay_minutes: int,
+    keys: tuple[str, ...],
+) -> DataFrame:
+    """Verdicts of the closing polls in ``[first_poll, last_poll]``; none before the first feed row."""
+    if first_poll is not None:
+        # Polls from here on look back at most to midnight of the day before.
+        since = F.col("ts") >= ntz(midnight(first_poll.date()) - dt.timedelta(days=1))
+        counts, steps = counts.where(since), steps.where(since)
+    due = polls.closing_polls(counts, close_delay_minutes)
+    reached = F.lit(last_poll is not None and first_poll is not None)
+    if last_poll is not None and first_poll is not None:
+        reached = F.col("poll_ts").between(ntz(first_poll), ntz(last_poll))
+    state = polls.state_from_increments(counts, steps, due.where(reached), close_delay_minutes, keys)
+    judged = polls.judged_on_close(polls.judge_polls(state, config, keys=keys), close_delay_minutes)
+    return anomaly.described_verdicts(judged, config, keys)
+
+
+def _publish(verdicts: BatchTable, batch_id: int, path: str, keys: tuple[str, ...]) -> None:
+    """Replace the dates on which this batch gave verdicts, whole."""
+    dates = verdicts.slice(batch_id).select(F.to_date("ts").alias("date")).distinct()
+    rows = _newest(verdicts.upto(batch_id), keys).withColumn("date", F.to_date("ts")).join(dates, "date", "left_semi")
+    (
+        rows.drop("batch")
+        .repartition("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
 
 
 def start_alert_stream(
@@ -206,8 +222,8 @@ def start_alert_stream(
 ):
     """Start the alert job as a long-running stream; returns the ``StreamingQuery``.
 
-    Buckets are judged as soon as both sources have delivered rows past their
-    closing poll. ``keys`` (such as ``("os",)``) judge every segment's series.
+    Buckets are judged as soon as a feed row has arrived at or after their closing
+    poll, and again if messages land later. ``keys`` (such as ``("os",)``) judge every segment's series.
     """
     root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir, keys)
     return _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger, keys).trigger(
@@ -237,22 +253,27 @@ def run_alert_stream(
     close_delay_minutes: int = CLOSE_DELAY_MINUTES,
     output_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    drain: bool = True,
     keys: tuple[str, ...] = (),
 ) -> str:
-    """Process every event landed so far; with ``drain``, also judge polls up to the last feed arrival."""
+    """Process every event landed so far and stop; a rerun resumes where this one ended."""
     root, config = _prepare(spark, tables_dir, close_delay_minutes, output_dir, keys)
     query = _writer(spark, tables_dir, root, config, close_delay_minutes, max_files_per_trigger, keys)
     query.trigger(availableNow=True).start().awaitTermination()
-    last = _last_batch(spark, root)
-    if drain and last is not None:
-        upto = _drained_to(spark, root, last)
-        if upto is not None:
-            judge_step(spark, root, config, f"d{last}", last, upto, True, close_delay_minutes, keys)
     config.unpersist()
     return root
 
 
+def published_alerts(spark: SparkSession, root: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The alerts of the stream that keeps its tables in ``root``, each ``(keys..., metric, ts)`` once."""
+    verdicts = read_if_written(spark, os.path.join(root, VERDICT_TABLE))
+    if verdicts is None:
+        segments = "".join(f"{k} string, " for k in keys)
+        return spark.createDataFrame(
+            [], segments + "metric string, ts timestamp_ntz, label string, value double, deviation_label string"
+        )
+    return verdicts.where("is_alert").select(*keys, *STREAM_ALERT_COLUMNS)
+
+
 def alert_stream_job(
     spark: SparkSession,
     tables_dir: str,
@@ -262,12 +283,7 @@ def alert_stream_job(
 ) -> DataFrame:
     """Run the streaming alert job over the landed events and return the alert table."""
     root = run_alert_stream(spark, tables_dir, close_delay_minutes, output_dir, max_files_per_trigger)
-    alerts = state.read_table(spark, root, "alert_table")
-    if alerts is None:
-        return spark.createDataFrame(
-            [], "metric string, ts timestamp_ntz, label string, value double, deviation_label string"
-        )
-    return alerts.select(*STREAM_ALERT_COLUMNS)
+    return published_alerts(spark, root)
 
 
 def alert_stream_job_by_os(
@@ -281,9 +297,4 @@ def alert_stream_job_by_os(
     root = run_alert_stream(
         spark, tables_dir, close_delay_minutes, output_dir, max_files_per_trigger, keys=("os",)
     )
-    alerts = state.read_table(spark, root, "alert_table")
-    if alerts is None:
-        return spark.createDataFrame(
-            [], "os string, metric string, ts timestamp_ntz, label string, value double, deviation_label string"
-        )
-    return alerts.select("os", *STREAM_ALERT_COLUMNS)
+    return published_alerts(spark, root, ("os",))

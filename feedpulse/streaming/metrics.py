@@ -4,12 +4,12 @@ Two policies for late rows:
 
 * :func:`intraday_metrics_stream` accepts a row while its event time is at
   most ``allowed_lateness`` behind its arrival (and not more than five minutes
-  ahead of it, which would be a broken device clock). Every micro-batch stores
-  its per-bucket partial sums, its ``(bucket, user)`` pairs and the count of
-  pairs no earlier batch had, then rebuilds the days it touched from the
-  bucket-level rows and replaces those days in the metrics table. No bucket's
-  user set is ever held in memory, and a day is always rewritten whole, so a
-  replayed batch or a restart gives the same table.
+  ahead of it, which would be a broken device clock). The stream's state store
+  tells which users a bucket has not seen yet, and forgets them once the
+  allowance has passed. Every micro-batch stores what it adds to each bucket,
+  then rebuilds the days it touched from those sums and replaces them in the
+  metrics table. Its work follows its own rows, not the day so far, and a day
+  is always rewritten whole, so a replayed batch or a restart gives the same table.
 * :func:`intraday_metrics_watermarked` is a plain append-mode aggregation: a
   bucket is emitted once the event-time watermark passes it and later rows
   for it are dropped. Its state holds the user sets of the buckets inside the
@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import bucket_start, hm_label, is_exact_action, ratio
+from feedpulse.functions.columns import BUCKET_MINUTES
 from feedpulse.plans.storage import job_folder
 from feedpulse.sources.tables import FUTURE_TOLERANCE_MINUTES
-from feedpulse.streaming import state
 from feedpulse.streaming.sources import stream_events
+from feedpulse.streaming.state import BatchTable
 
 STREAM_COLUMNS = ["ts", "date", "hm", "dau", "likes", "views", "ctr", "sent", "messenger_users"]
 ALLOWED_LATENESS = dt.timedelta(days=1)
@@ -68,78 +69,92 @@ def accepted(events: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
     return events.where(t.isNotNull() & (t <= ahead) & (t >= arrived - _interval(allowed_lateness)))
 
 
-def _partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-bucket sums and distinct ``(kind, bucket, user)`` pairs of some event rows."""
-    feed = F.col("kind") == "feed"
-    ts = bucket_start(F.col("time")).alias("ts")
-    sums = events.groupBy(ts).agg(
-        F.count_if(feed).alias("feed_rows"),
-        F.count_if(feed & is_exact_action(F.col("action"), "like")).alias("likes"),
-        F.count_if(feed & is_exact_action(F.col("action"), "view")).alias("views"),
-        F.count_if((F.col("kind") == "message") & F.col("receiver_id").isNotNull()).alias("sent"),
+def dedupe_window(allowed_lateness: dt.timedelta) -> dt.timedelta:
+    """How long after a user's first row in a bucket another accepted one can still arrive.
+
+    The first row may come five minutes before the bucket starts, the last one
+    ``allowed_lateness`` after it ends.
+    """
+    return allowed_lateness + dt.timedelta(minutes=FUTURE_TOLERANCE_MINUTES + BUCKET_MINUTES)
+
+
+def with_arrival_watermark(source: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
+    """One source's accepted rows with their bucket ``ts`` and a watermark on the arrival time.
+
+    Files land in order of arrival, so the watermark passes no row that is still to come.
+    """
+    delay = f"{int(dedupe_window(allowed_lateness).total_seconds())} seconds"
+    keyed = accepted(source, allowed_lateness).withColumns(
+        {"ts": bucket_start(F.col("time")), "arrived": F.col("ingested_at").cast("timestamp")}
+    )
+    return keyed.withWatermark("arrived", delay)
+
+
+def rows_and_first_arrivals(events: DataFrame) -> DataFrame:
+    """Every event, and once more, marked ``first``, each user's first event in a bucket.
+
+    First events are found by the stream's own state store, which forgets a
+    user of a bucket once no accepted row of that bucket can arrive any more.
+    """
+    columns = ["kind", "ts", "user_id", "action", "receiver_id"]
+    first = events.where(F.col("user_id").isNotNull()).dropDuplicatesWithinWatermark(["kind", "ts", "user_id"])
+    return events.select(*columns, F.lit(False).alias("first")).unionByName(
+        first.select(*columns, F.lit(True).alias("first"))
+    )
+
+
+INCREMENTS = ["feed_rows", "likes", "views", "sent", "dau", "messenger_users"]
+
+
+def bucket_increments(batch: DataFrame) -> DataFrame:
+    """What the rows of :func:`rows_and_first_arrivals` add to each bucket."""
+    row, first = ~F.col("first"), F.col("first")
+    feed, message = F.col("kind") == "feed", F.col("kind") == "message"
+    return batch.groupBy("ts").agg(
+        F.count_if(row & feed).alias("feed_rows"),
+        F.count_if(row & feed & is_exact_action(F.col("action"), "like")).alias("likes"),
+        F.count_if(row & feed & is_exact_action(F.col("action"), "view")).alias("views"),
+        F.count_if(row & message & F.col("receiver_id").isNotNull()).alias("sent"),
+        F.count_if(first & feed).alias("dau"),
+        F.count_if(first & message).alias("messenger_users"),
     )
-    pairs = events.where(F.col("user_id").isNotNull()).select("kind", ts, "user_id").distinct()
-    return sums.withColumn("date", F.to_date("ts")), pairs.withColumn("date", F.to_date("ts"))
 
 
-def metrics_from_counts(sums: DataFrame, user_counts: DataFrame) -> DataFrame:
-    """Final bucket rows from stored per-bucket sums and new-user counts; buckets without feed rows give no row."""
-    totals = sums.groupBy("ts").agg(*[F.sum(c).alias(c) for c in ["feed_rows", "likes", "views", "sent"]])
-    users = user_counts.groupBy("ts").agg(F.sum("dau").alias("dau"), F.sum("messenger_users").alias("messenger_users"))
-    joined = totals.where(F.col("feed_rows") > 0).join(users, "ts", "left")
-    return joined.select(
+def _totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("ts").agg(*[F.sum(c).alias(c) for c in INCREMENTS])
+
+
+def metrics_from_increments(increments: DataFrame) -> DataFrame:
+    """Final bucket rows from stored increments; buckets without feed rows give no row."""
+    return _totals(increments).where(F.col("feed_rows") > 0).select(
         "ts",
         F.to_date("ts").alias("date"),
         hm_label(F.col("ts")).alias("hm"),
-        F.coalesce("dau", F.lit(0).cast("long")).alias("dau"),
+        "dau",
         "likes",
         "views",
         ratio(F.col("likes"), F.col("views")).alias("ctr"),
         "sent",
-        F.coalesce("messenger_users", F.lit(0).cast("long")).alias("messenger_users"),
-    )
-
-
-def _new_user_counts(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Per bucket: users of this batch not seen in the bucket by an earlier batch.
-
-    Earlier pairs are read only for the days this batch touches and from its
-    oldest touched bucket on; pair files are sorted by bucket, so Parquet
-    row-group statistics skip the older part of a day.
-    """
-    stored = state.read_upto(spark, root, "user_pairs", batch_id)
-    mine = stored.where(F.col("batch") == batch_id).drop("batch")
-    buckets = mine.select("ts", "date").distinct()
-    oldest = mine.agg(F.min("ts")).first()[0]
-    earlier = stored.where(F.col("batch") < batch_id)
-    if oldest is not None:
-        earlier = earlier.where(F.col("ts") >= F.lit(oldest))
-    earlier = earlier.join(buckets, ["ts", "date"], "left_semi")
-    fresh = mine.join(earlier.select("kind", "ts", "user_id"), ["kind", "ts", "user_id"], "left_anti")
-    counts = fresh.groupBy("ts").agg(
-        F.count_if(F.col("kind") == "feed").alias("dau"),
-        F.count_if(F.col("kind") == "message").alias("messenger_users"),
+        "messenger_users",
     )
-    return counts.withColumn("date", F.to_date("ts"))
 
 
-def _upsert_batch(root: str, allowed_lateness: dt.timedelta):
+def _upsert_batch(root: str):
     table = os.path.join(root, "intraday_metrics_table")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums, pairs = _partials(accepted(batch, allowed_lateness))
-        state.write_part(sums, root, "partial_sums", "batch", batch_id, compact=True)
-        state.write_part(pairs.sortWithinPartitions("ts"), root, "user_pairs", "batch", batch_id)
-        state.write_part(_new_user_counts(spark, root, batch_id), root, "user_counts", "batch", batch_id, compact=True)
-        touched = state.read_upto(spark, root, "partial_sums", batch_id).where(F.col("batch") == batch_id)
-        days = touched.select("date").distinct()
-        # Rebuild the touched days from bucket-level rows of every stored batch and replace them whole.
-        all_sums = state.read_upto(spark, root, "partial_sums", batch_id).join(days, "date", "left_semi")
-        all_users = state.read_upto(spark, root, "user_counts", batch_id).join(days, "date", "left_semi")
-        rows = metrics_from_counts(all_sums, all_users)
+        stored = BatchTable(batch.sparkSession, root, "increments")
+        stored.merge_if_due(batch_id, lambda settled: _totals(settled).coalesce(1))
+        # The only action on the batch itself: its state store must not run twice.
+        stored.write(bucket_increments(batch).coalesce(1), batch_id)
+        days = stored.slice(batch_id).select(F.to_date("ts").alias("date")).distinct()
+        if days.isEmpty():
+            return
+        # Replace the days that this batch touched, whole, from one row per bucket and recent batch.
+        touched = stored.upto(batch_id).withColumn("date", F.to_date("ts")).join(days, "date", "left_semi")
         (
-            rows.repartition("date")
+            metrics_from_increments(touched)
+            .repartition("date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
@@ -155,9 +170,12 @@ def _job_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str |
 
 def _metrics_writer(spark, tables_dir, allowed_lateness, output_dir, max_files_per_trigger):
     root = _job_root(spark, "intraday_stream", tables_dir, output_dir)
+    events = stream_events(
+        spark, tables_dir, max_files_per_trigger, lambda source: with_arrival_watermark(source, allowed_lateness)
+    )
     writer = (
-        stream_events(spark, tables_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_upsert_batch(root, allowed_lateness))
+        rows_and_first_arrivals(events)
+        .writeStream.foreachBatch(_upsert_batch(root))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     return root, writer

@@ -1,45 +1,74 @@
-"""Tables written once per micro-batch, so a replayed batch replaces its own output.
+"""What a stream remembers between micro-batches, in a fixed number of folders.
 
-``foreachBatch`` may run a batch again after a failure, with the same id and
-the same input. Each batch therefore writes under ``<root>/<name>/batch=<id>``
-with overwrite, and readers take only batches up to the one being processed.
-Rows are further partitioned by event ``date`` so a step reads only the days it
-needs.
+``foreachBatch`` may run the newest batch again after a failure, with the same
+id and the same input; all batches before it are settled by then. A table of
+state therefore keeps one folder per recent batch, which that batch replaces
+when it runs again, and every :data:`MERGE_EVERY` batches the settled ones are
+merged into one folder::
+
+    <root>/<name>/recent-00 ... recent-31     batch id modulo 2 * MERGE_EVERY
+    <root>/<name>/merged-0, merged-1          written in turn
+
+A merge reads the other merged folder and the batches since, none of which the
+merging batch writes, so running it again gives the same result. Folders are
+reused in turn: a stream that has run for a year lists no more of them than
+one that has run for an hour, and nothing has to be removed.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedpulse.plans.storage import read_if_written
+MERGE_EVERY = 16
 
 
-def write_part(
-    df: DataFrame, root: str, name: str, part: str, value, by_date: bool = True, compact: bool = False
-) -> None:
-    """Replace the ``part=value`` slice of table ``name`` with ``df``.
+class BatchTable:
+    """A table to which every micro-batch adds one slice of rows.
 
-    ``compact`` writes one file per date; use it for tables bounded by buckets
-    and polls, not for per-user tables, whose days must stay spread over tasks.
+    Each batch must call :meth:`merge_if_due` before reading and :meth:`write`
+    once, even without rows.
     """
-    path = os.path.join(root, name, f"{part}={value}")
-    if compact:
-        df = df.repartition("date") if by_date else df.coalesce(1)
-    writer = df.write.mode("overwrite")
-    if by_date:
-        writer = writer.partitionBy("date")
-    writer.parquet(path)
 
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self._spark = spark
+        self._folder = os.path.join(root, name)
+
+    def _recent(self, batch_id: int) -> str:
+        return os.path.join(self._folder, f"recent-{batch_id % (2 * MERGE_EVERY):02d}")
+
+    def _merged(self, cycle: int) -> str:
+        return os.path.join(self._folder, f"merged-{cycle % 2}")
+
+    def _paths_before(self, batch_id: int, cycle: int) -> list[str]:
+        merged = [self._merged(cycle)] if cycle else []
+        return merged + [self._recent(b) for b in range(cycle * MERGE_EVERY, batch_id)]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the slice of this batch."""
+        rows.write.mode("overwrite").parquet(self._recent(batch_id))
+
+    def slice(self, batch_id: int) -> DataFrame:
+        """What this batch wrote."""
+        return self._spark.read.parquet(self._recent(batch_id))
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """Rows of all earlier batches, or None for the first batch."""
+        paths = self._paths_before(batch_id, batch_id // MERGE_EVERY)
+        return self._spark.read.parquet(*paths) if paths else None
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Table ``name`` with its partition columns, or None before anything was written."""
-    return read_if_written(spark, os.path.join(root, name))
+    def upto(self, batch_id: int) -> DataFrame:
+        """Rows of this batch and all earlier ones."""
+        return self._spark.read.parquet(*self._paths_before(batch_id + 1, batch_id // MERGE_EVERY))
 
+    def merge_if_due(self, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """At the start of every :data:`MERGE_EVERY`-th batch, write ``merge`` of all earlier rows.
 
-def read_upto(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    """Slices of table ``name`` written by batches ``<= batch_id``."""
-    df = read_table(spark, root, name)
-    return None if df is None else df.where(F.col("batch") <= batch_id)
+        ``merge`` adds up or drops rows; what it returns stands for them from now on.
+        """
+        cycle, position = divmod(batch_id, MERGE_EVERY)
+        if cycle and not position:
+            settled = self._spark.read.parquet(*self._paths_before(batch_id, cycle - 1))
+            merge(settled).write.mode("overwrite").parquet(self._merged(cycle))

@@ -12,7 +12,7 @@ import pytest
 
 from feedpulse.operators import anomaly
 from feedpulse.plans import replays
-from feedpulse.streaming import alerts, metrics
+from feedpulse.streaming import alerts, metrics, state
 from tests.conftest import duck, rows_of, sql_rows
 
 CHUNKS = 5
@@ -55,6 +55,25 @@ def _add_chunks(landing, source_dir, chunks, first):
             os.utime(dst, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
 
 
+def _land_between(source_dir, until, landing=None, after=(None, None)):
+    """Land each table's rows that arrived before its instant in ``until`` and not before that in ``after``."""
+    first = landing is None
+    landing = landing or tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    if first:
+        shutil.copy(os.path.join(source_dir, "monitored_metrics.parquet"), landing)
+    for (name, end), start in zip(until.items(), after):
+        table = pq.read_table(os.path.join(source_dir, f"{name}.parquet"))
+        start, end = start or dt.datetime(1970, 1, 1), end or dt.datetime(2100, 1, 1)
+        arrived = table["ingested_at"]
+        kept = pc.and_(
+            pc.greater_equal(arrived, pa.scalar(start, pa.timestamp("us"))),
+            pc.less(arrived, pa.scalar(end, pa.timestamp("us"))),
+        )
+        os.makedirs(os.path.join(landing, f"{name}.parquet"), exist_ok=True)
+        pq.write_table(table.filter(kept), os.path.join(landing, f"{name}.parquet", f"part-{int(not first)}.parquet"))
+    return landing
+
+
 @pytest.fixture(scope="module")
 def source(data_dir):
     return os.path.join(data_dir, "sf0.01")
@@ -80,17 +99,48 @@ def test_alert_stream_equals_batch_and_survives_a_restart(spark, source, out_dir
     assert again == got
 
 
-def test_alerts_wait_for_messages_that_land_days_late(spark, source, out_dir):
-    landing = _land(source, 8)
-    late = [os.path.join(landing, "message_actions.parquet", f"part-{i:03d}.parquet") for i in (6, 7)]
-    for path in late:
-        os.rename(path, path + ".held")
-    alerts.alert_stream_job(spark, landing, output_dir=out_dir)
-    for path in late:
-        os.rename(path + ".held", path)
+@pytest.mark.parametrize("behind", [dt.timedelta(hours=1), dt.timedelta(hours=4), dt.timedelta(hours=80)], ids=str)
+def test_messages_that_land_late_correct_the_alerts_made_without_them(spark, source, out_dir, behind):
+    noon = dt.datetime(2024, 3, 25, 13)
+    landing = _land_between(source, {"feed_actions": noon, "message_actions": noon - behind})
+    alerts.run_alert_stream(spark, landing, output_dir=out_dir)
+    _land_between(source, {"feed_actions": None, "message_actions": None}, landing, after=(noon, noon - behind))
     assert rows_of(alerts.alert_stream_job(spark, landing, output_dir=out_dir)) == _batch_alerts(spark, source)
 
 
+def test_a_silent_messenger_holds_up_no_alert(spark, source, out_dir):
+    landing = _land_between(source, {"feed_actions": None, "message_actions": dt.datetime(2024, 3, 11)})
+    got = rows_of(alerts.alert_stream_job(spark, landing, output_dir=out_dir))
+    assert got == _batch_alerts(spark, landing)
+    assert max(r[1] for r in got) > dt.datetime(2024, 3, 25)
+
+
+@pytest.mark.parametrize("job", [alerts.alert_stream_job, metrics.intraday_metrics_stream])
+def test_many_batches_keep_a_fixed_number_of_folders(spark, source, out_dir, monkeypatch, job):
+    monkeypatch.setattr(state, "MERGE_EVERY", 3)
+    landing = _land(source, 14)
+    got = rows_of(job(spark, landing, output_dir=out_dir, max_files_per_trigger=1))
+    want = _batch_alerts(spark, source) if job is alerts.alert_stream_job else sql_rows(
+        duck(source), metrics.INTRADAY_METRICS_STREAM_SQL)
+    assert got == want
+    kept = [n for n in os.listdir(out_dir) if n not in ("checkpoint", "verdict_table", "intraday_metrics_table")]
+    assert kept and all(len(os.listdir(os.path.join(out_dir, n))) <= 6 + 2 for n in kept)
+
+
+def test_merged_state_survives_a_batch_that_runs_again(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
+    table = state.BatchTable(spark, out_dir, "sums")
+
+    def run(batch):
+        table.merge_if_due(batch, lambda rows: rows.groupBy().sum("n").toDF("n"))
+        table.write(spark.createDataFrame([(10**batch,)], "n long"), batch)
+        return table.upto(batch).groupBy().sum("n").first()[0]
+
+    for batch in range(9):
+        assert run(batch) == int("1" * (batch + 1))
+        assert run(batch) == int("1" * (batch + 1))
+
+
 def test_metrics_stream_is_complete_after_a_restart(spark, source, out_dir, data_dir):
     landing = _land(source, CHUNKS, only=3)
     metrics.intraday_metrics_stream(spark, landing, output_dir=out_dir, max_files_per_trigger=1).collect()
@@ -116,17 +166,14 @@ def test_watermarked_stream_emits_each_bucket_once(spark, source, out_dir):
         assert all(x <= y for x, y in zip(got, (bound[3], bound[4], bound[5], bound[7])))
 
 
-def test_long_running_alert_stream_publishes_a_subset_of_the_batch_alerts(spark, source, out_dir):
+def test_long_running_alert_stream_publishes_the_batch_alerts(spark, source, out_dir):
     landing = _land(source, CHUNKS)
     query = alerts.start_alert_stream(spark, landing, output_dir=out_dir, processing_time="1 second", max_files_per_trigger=1)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    got = set(rows_of(spark.read.parquet(os.path.join(out_dir, "alert_table")).select(*alerts.STREAM_ALERT_COLUMNS)))
-    want = set(_batch_alerts(spark, source))
-    # Without a drain the polls past the newest arrival of both sources wait for more rows.
-    assert got and got <= want
+    assert rows_of(alerts.published_alerts(spark, out_dir)) == _batch_alerts(spark, source)
 
 
 def test_alert_stream_per_os_across_batches_equals_its_sql(spark, source, out_dir):
