@@ -34,6 +34,11 @@ def messenger_senders(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def senders_before(stored: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Members at ``as_of`` from a stored table of users with their first send time."""
+    return stored.where(F.col("first_sent") < ntz(as_of)).select("user_id", "first_sent")
+
+
 def _flag_senders(user_days: DataFrame, senders: DataFrame) -> DataFrame:
     s = senders.select("user_id", F.lit(True).alias("is_sender"))
     return user_days.join(s, "user_id", "left").withColumn("is_sender", F.coalesce("is_sender", F.lit(False)))

@@ -195,21 +195,36 @@ def messenger_senders(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return audience.messenger_senders(load_message_actions(spark, tables_dir), as_datetime(as_of))
 
 
-def _daily_audience(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+def _daily_audience(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime, senders: DataFrame | None
+) -> DataFrame:
     as_of = as_datetime(as_of)
     start, end = report_days(as_of)
-    senders = audience.messenger_senders(load_message_actions(spark, tables_dir), as_of)
+    if senders is None:
+        senders = audience.messenger_senders(load_message_actions(spark, tables_dir), as_of)
+    else:
+        senders = audience.senders_before(senders, as_of)
     return audience.daily_audience(_load(spark, tables_dir), senders, start, end)
 
 
-def dau_feed_and_messenger(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Daily feed users who have ever sent a message, last seven complete days."""
-    return audience.dau_feed_and_messenger(_daily_audience(spark, tables_dir, as_of))
+def dau_feed_and_messenger(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, senders: DataFrame | None = None
+) -> DataFrame:
+    """Daily feed users who have ever sent a message, last seven complete days.
+
+    ``senders`` is a stored sender table to use instead of reading all messages.
+    """
+    return audience.dau_feed_and_messenger(_daily_audience(spark, tables_dir, as_of, senders))
+
 
+def dau_feed_only(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, senders: DataFrame | None = None
+) -> DataFrame:
+    """Daily feed users who have never sent a message, last seven complete days.
 
-def dau_feed_only(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Daily feed users who have never sent a message, last seven complete days."""
-    return audience.dau_feed_only(_daily_audience(spark, tables_dir, as_of))
+    ``senders`` is a stored sender table to use instead of reading all messages.
+    """
+    return audience.dau_feed_only(_daily_audience(spark, tables_dir, as_of, senders))
 
 
 def feed_messenger_user_ratio(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:

@@ -293,13 +293,15 @@ def _app_reports(
     membership_delay: dt.timedelta | None,
     as_of: dt.datetime | None,
     output_dir: str | None,
+    senders: DataFrame | None = None,
 ) -> DataFrame:
     """Report rows for ``[first, last]``: membership fixed at ``as_of`` when given, else known at
     ``day + membership_delay`` for each report day, its chart included."""
     feed = load_feed_actions(spark, tables_dir)
     messages = load_message_actions(spark, tables_dir)
     cutoff = as_of if as_of is not None else midnight(last) + membership_delay
-    first_sent = audience.messenger_senders(messages, cutoff)
+    stored = senders is not None
+    first_sent = audience.senders_before(senders, cutoff) if stored else audience.messenger_senders(messages, cutoff)
     aligned = reports.app_daily(
         feed, messages, first_sent, midnight(first - dt.timedelta(days=6)), midnight(last + dt.timedelta(days=1)),
         membership_delay, later_mornings=0 if as_of is not None else CHART_DAYS - 1,
@@ -319,15 +321,20 @@ def _app_reports(
 
 
 def app_report_job(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = REPORT_AS_OF,
+    output_dir: str | None = None,
+    senders: DataFrame | None = None,
 ) -> DataFrame:
     """Publish yesterday's app report row and its seven-day chart series; return the row.
 
-    Membership counts every sender up to ``as_of`` itself.
+    Membership counts every sender up to ``as_of`` itself. ``senders`` is a stored
+    sender table to use instead of reading all messages.
     """
     as_of = as_datetime(as_of)
     y = as_of.date() - dt.timedelta(days=1)
-    return _app_reports(spark, tables_dir, y, y, None, as_of, output_dir)
+    return _app_reports(spark, tables_dir, y, y, None, as_of, output_dir, senders)
 
 
 def app_report_backfill(

@@ -150,15 +150,15 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int, keys: tu
         arrived = batch.groupBy("kind").agg(
             F.min("ingested_at").alias("first_arrival"), F.max("ingested_at").alias("last_arrival")
         )
-        marks.write(arrived.coalesce(1), batch_id)
-        counts.write(polls.arrival_counts(feed, messages, close_delay_minutes, keys=keys).coalesce(1), batch_id)
+        marks.write(arrived.repartition(1), batch_id)
+        counts.write(polls.arrival_counts(feed, messages, close_delay_minutes, keys=keys).repartition(1), batch_id)
         found = polls.arrival_users(feed, messages, close_delay_minutes, keys=keys).persist()
         first = _first_arrivals(found, users.before(batch_id), keys)
         users.write(first.sortWithinPartitions("ts"), batch_id)
         found.unpersist()
         batch.unpersist()
         new_users = users.slice(batch_id)
-        steps.write(_user_steps(new_users, keys).coalesce(1), batch_id)
+        steps.write(_user_steps(new_users, keys).repartition(1), batch_id)
 
         seen = _seen(marks.upto(batch_id))
         earliest = marks.slice(batch_id).agg(F.min("first_arrival")).first()[0]
@@ -168,7 +168,7 @@ def _batch_step(root: str, config: DataFrame, close_delay_minutes: int, keys: tu
         if settled is not None and earliest is not None:
             earliest = max(earliest, settled)
         judged = _judge(counts.upto(batch_id), steps.upto(batch_id), config, earliest, last_poll, close_delay_minutes, keys)
-        verdicts.write(judged.withColumn("batch", F.lit(batch_id)).coalesce(1), batch_id)
+        verdicts.write(judged.withColumn("batch", F.lit(batch_id)).repartition(1), batch_id)
         _publish(verdicts, batch_id, os.path.join(root, VERDICT_TABLE), keys)
 
     return process

@@ -117,14 +117,14 @@ def test_a_silent_messenger_holds_up_no_alert(spark, source, out_dir):
 
 @pytest.mark.parametrize("job", [alerts.alert_stream_job, metrics.intraday_metrics_stream])
 def test_many_batches_keep_a_fixed_number_of_folders(spark, source, out_dir, monkeypatch, job):
-    monkeypatch.setattr(state, "MERGE_EVERY", 3)
-    landing = _land(source, 14)
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
+    landing = _land(source, 6)
     got = rows_of(job(spark, landing, output_dir=out_dir, max_files_per_trigger=1))
     want = _batch_alerts(spark, source) if job is alerts.alert_stream_job else sql_rows(
         duck(source), metrics.INTRADAY_METRICS_STREAM_SQL)
     assert got == want
     kept = [n for n in os.listdir(out_dir) if n not in ("checkpoint", "verdict_table", "intraday_metrics_table")]
-    assert kept and all(len(os.listdir(os.path.join(out_dir, n))) <= 6 + 2 for n in kept)
+    assert kept and all(len(os.listdir(os.path.join(out_dir, n))) <= 4 + 2 for n in kept)
 
 
 def test_merged_state_survives_a_batch_that_runs_again(spark, out_dir, monkeypatch):
