@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import ntz
-from feedpulse.operators import anomaly, audience, daily, intraday, reports
+from feedpulse.operators import anomaly, audience, corrections, daily, intraday, reports
 from feedpulse.operators.timeframe import as_date, as_datetime, floor_bucket, midnight
 from feedpulse.plans import alerting
 from feedpulse.plans import reports as report_queries
@@ -122,6 +122,45 @@ INTRADAY_METRICS_BACKFILL_SQL = alerting.INTRADAY_METRICS_SQL.replace(
 
 ALERT_JOB_SQL = alerting.ALERTS_SQL
 
+# The daily reports of 2024-03-05 to 2024-03-31 on what had arrived at 11:00 the next morning, and on all rows.
+_REPORT_VALUES_SQL = """
+SELECT d.day, f.dau, f.views, f.likes, f.ctr, coalesce(a.both, 0) AS dau_both, coalesce(f.dau, 0) - coalesce(a.both, 0) AS dau_feed_only,
+       round_even(1000.0 * coalesce(f.dau, 0) / nullif(m.senders, 0), 0) / 1000 AS user_ratio,
+       round_even(1000.0 * coalesce(f.events, 0) / nullif(m.messages, 0), 0) / 1000 AS event_ratio,
+       round_even(1000.0 * f.events / nullif(f.dau, 0), 0) / 1000 AS feed_per_user,
+       round_even(1000.0 * m.messages / nullif(m.senders, 0), 0) / 1000 AS messages_per_user
+FROM d
+LEFT JOIN (
+  SELECT CAST(time AS DATE) AS day, count(DISTINCT user_id) AS dau, count(user_id) AS events,
+         count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes,
+         round_even(1000.0 * (count(*) FILTER (WHERE action = 'like'))
+                    / nullif(count(*) FILTER (WHERE action = 'view'), 0), 0) / 1000 AS ctr
+  FROM feed_actions WHERE {in_time} GROUP BY 1) f ON f.day = d.day
+LEFT JOIN (
+  SELECT CAST(time AS DATE) AS day, count(DISTINCT user_id) AS senders, count(user_id) AS messages
+  FROM message_actions WHERE {in_time} GROUP BY 1) m ON m.day = d.day
+LEFT JOIN (
+  SELECT x.day, count(*) AS both
+  FROM (SELECT DISTINCT CAST(time AS DATE) AS day, user_id FROM feed_actions WHERE {in_time}) x
+  WHERE EXISTS (SELECT 1 FROM message_actions s WHERE s.user_id = x.user_id
+                AND s.time < x.day + INTERVAL 35 HOUR AND {seen})
+  GROUP BY 1) a ON a.day = d.day
+"""
+
+REPORT_CORRECTIONS_JOB_SQL = (
+    "WITH d AS (SELECT CAST(unnest(generate_series(DATE '2024-03-05', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day),\n"
+    "p AS (" + _REPORT_VALUES_SQL.format(
+        in_time="ingested_at <= CAST(time AS DATE) + INTERVAL 35 HOUR",
+        seen="s.ingested_at <= x.day + INTERVAL 35 HOUR") + "),\n"
+    "c AS (" + _REPORT_VALUES_SQL.format(in_time="true", seen="true") + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{report}' AS report, day, '{m}' AS metric, CAST(p.{m} AS DOUBLE) AS published, "
+        f"CAST(c.{m} AS DOUBLE) AS corrected FROM p JOIN c USING (day) WHERE p.{m} IS DISTINCT FROM c.{m}"
+        for report, metrics in (("feed", reports.FEED_REPORT_METRICS), ("app", reports.APP_METRICS))
+        for m in metrics
+    )
+)
+
 def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     # Published partitions are small (one report day, one bucket date), so each is written as one file.
     (
@@ -244,12 +283,19 @@ def read_app_reports(spark: SparkSession, path: str, first: dt.date, last: dt.da
 
 
 def _feed_reports(
-    spark: SparkSession, tables_dir: str, first: dt.date, last: dt.date, rule: str, output_dir: str | None
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date,
+    last: dt.date,
+    rule: str,
+    output_dir: str | None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
+    """Publish the reports of ``days``, which lie in ``[first, last]``; by default, of every day of that range."""
     feed = load_feed_actions(spark, tables_dir)
     # Metrics of every day any report or chart of the range needs, in one aggregation.
     wide = daily.daily_feed_metrics(feed, midnight(first - dt.timedelta(days=6)), midnight(last + dt.timedelta(days=1)))
-    spine = reports.day_spine(spark, first, last)
+    spine = reports.day_spine(spark, first, last) if days is None else days
 
     def report_rows(wide: DataFrame) -> DataFrame:
         rows = reports.feed_report_rows(wide, spine, rule)
@@ -294,9 +340,10 @@ def _app_reports(
     as_of: dt.datetime | None,
     output_dir: str | None,
     senders: DataFrame | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Report rows for ``[first, last]``: membership fixed at ``as_of`` when given, else known at
-    ``day + membership_delay`` for each report day, its chart included."""
+    ``day + membership_delay`` for each report day, its chart included. ``days`` limits them to some of the range."""
     feed = load_feed_actions(spark, tables_dir)
     messages = load_message_actions(spark, tables_dir)
     cutoff = as_of if as_of is not None else midnight(last) + membership_delay
@@ -309,7 +356,7 @@ def _app_reports(
     # With senders but no feed rows, a published ratio is 0 over their number.
     quiet_feed = F.when(F.col("messages_per_user").isNotNull(), F.lit(0.0))
     aligned = aligned.withColumns({c: F.coalesce(c, quiet_feed) for c in ("user_ratio", "event_ratio")})
-    spine = reports.day_spine(spark, first, last)
+    spine = reports.day_spine(spark, first, last) if days is None else days
 
     def report_rows(aligned: DataFrame) -> DataFrame:
         summary = _summary_rows("app", reports.app_report_rows(aligned, spine), reports.APP_METRICS, with_status=False)
@@ -348,6 +395,37 @@ def app_report_backfill(
     return _app_reports(spark, tables_dir, as_date(first), as_date(last), REPORT_DELAY, None, output_dir)
 
 
+def report_corrections_job(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = BACKFILL_FIRST_DAY,
+    last: dt.date = BACKFILL_LAST_DAY,
+    rule: str = "symmetric",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish again the daily reports of ``[first, last]`` that late rows have made wrong.
+
+    Returns ``report, day, metric, published, corrected`` for every value that the
+    report, sent at 11:00 the next morning on what had arrived, would now show
+    differently. Only the partitions of those reports are replaced.
+    """
+    first, last = as_date(first), as_date(last)
+    start, end = midnight(first), midnight(last + dt.timedelta(days=1))
+    both = corrections.metrics_then_and_now(
+        load_feed_actions(spark, tables_dir), load_message_actions(spark, tables_dir), start, end, REPORT_DELAY
+    )
+    # A few rows a day. They name the partitions to replace and are returned, so they are computed once.
+    wrong = both.where(~F.col("published").eqNullSafe(F.col("corrected"))).checkpoint(eager=True)
+    spans = {r["report"]: r for r in wrong.groupBy("report").agg(F.min("day").alias("a"), F.max("day").alias("b")).collect()}
+    for report, span in spans.items():
+        days = wrong.where(F.col("report") == report).select("day").distinct()
+        if report == "feed":
+            _feed_reports(spark, tables_dir, span["a"], span["b"], rule, output_dir, days)
+        else:
+            _app_reports(spark, tables_dir, span["a"], span["b"], REPORT_DELAY, None, output_dir, days=days)
+    return wrong
+
+
 def alert_job(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = ALERT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
