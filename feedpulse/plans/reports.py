@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import audience, change, daily, reports
+from feedpulse.operators import audience, change, daily, outliers, reports
 from feedpulse.operators.timeframe import as_datetime, midnight, report_days
 from feedpulse.plans.defaults import REPORT_AS_OF
 from feedpulse.sources import load_feed_actions, load_message_actions
@@ -218,6 +218,30 @@ APP_CHART_SERIES_SQL = (
 """
 )
 
+# A change that the day-over-day labels call up or down.
+OUTLIER_PERCENT = 10.0
+
+REPORT_OUTLIERS_SQL = """
+WITH f AS (
+  SELECT CAST(time AS DATE) AS day, user_id, post_id, action FROM feed_actions WHERE time < TIMESTAMP '2024-03-31 00:00:00'
+), d AS (
+  SELECT day, count(*) FILTER (WHERE action = 'view') AS v, count(*) FILTER (WHERE action = 'like') AS l FROM f GROUP BY 1
+), s AS (
+  SELECT day, 'user' AS kind, user_id AS id, count(*) FILTER (WHERE action = 'view') AS ov,
+         count(*) FILTER (WHERE action = 'like') AS ol FROM f WHERE user_id IS NOT NULL GROUP BY 1, 3
+  UNION ALL
+  SELECT day, 'post', post_id, count(*) FILTER (WHERE action = 'view'), count(*) FILTER (WHERE action = 'like')
+  FROM f WHERE post_id IS NOT NULL GROUP BY 1, 3
+), m AS (
+  SELECT day, kind, id, 'views' AS metric, CAST(v AS DOUBLE) AS value, CAST(v - ov AS DOUBLE) AS without FROM s JOIN d USING (day)
+  UNION ALL SELECT day, kind, id, 'likes', l, l - ol FROM s JOIN d USING (day)
+  UNION ALL SELECT day, kind, id, 'ctr', l / nullif(v, 0), (l - ol) / nullif(v - ov, 0) FROM s JOIN d USING (day)
+)
+SELECT *, 100 * (without - value) / nullif(value, 0) AS change_pct FROM m
+WHERE abs(100 * (without - value) / nullif(value, 0)) > 10 + 1e-9
+"""
+
+
 def _report_day_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime, rule: str) -> DataFrame:
     y = as_datetime(as_of).date() - dt.timedelta(days=1)
     feed = load_feed_actions(spark, tables_dir)
@@ -293,3 +317,10 @@ def daily_change_history(spark: SparkSession, tables_dir: str, as_of: dt.datetim
     end = midnight(as_datetime(as_of).date())
     history = daily.daily_feed_metrics(load_feed_actions(spark, tables_dir), None, end)
     return change.change_history(history, reports.FEED_REPORT_METRICS)
+
+
+def report_outliers(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, threshold: float = OUTLIER_PERCENT
+) -> DataFrame:
+    """Accounts and posts without which a day's views, likes or CTR would differ by over ``threshold`` percent."""
+    return outliers.report_outliers(load_feed_actions(spark, tables_dir), as_datetime(as_of).date(), threshold)

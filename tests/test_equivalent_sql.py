@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedpulse.plans import alerting, daily, jobs, replays, reports, validation
+from feedpulse.plans import alerting, daily, investigation, jobs, replays, reports, users, validation
 from feedpulse.streaming import alerts, metrics
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -61,6 +61,12 @@ CASES = [
     (replays.alert_poll_replay_by_os, replays.ALERT_POLL_REPLAY_BY_OS_SQL),
     (replays.alert_notifications_replay, replays.ALERT_NOTIFICATIONS_REPLAY_SQL),
     (replays.alert_verdict_revisions, replays.ALERT_VERDICT_REVISIONS_SQL),
+    (investigation.alert_investigation, investigation.ALERT_INVESTIGATION_SQL),
+    (investigation.detector_tuning, investigation.DETECTOR_TUNING_SQL),
+    (users.user_retention, users.USER_RETENTION_SQL),
+    (users.daily_audience_flow, users.DAILY_AUDIENCE_FLOW_SQL),
+    (users.experiment_report, users.EXPERIMENT_REPORT_SQL),
+    (reports.report_outliers, reports.REPORT_OUTLIERS_SQL),
     (alerts.alert_stream_job, alerts.ALERT_STREAM_JOB_SQL),
     (alerts.alert_stream_job_by_os, alerts.ALERT_STREAM_JOB_BY_OS_SQL),
     (metrics.intraday_metrics_stream, metrics.INTRADAY_METRICS_STREAM_SQL),
