@@ -8,6 +8,7 @@ there, and reports the bytes in between as quarantined.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import re
@@ -36,13 +37,47 @@ RECORDS = (
 )
 
 
+def _lines(*parts: str | Column) -> Column:
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+
+def _record(kind: Column, block: Column, date: str) -> Column:
+    """The text of a page's record; ``kind`` is its type with the headers that belong to it."""
+    return _lines(
+        f"WARC/1.1{CRLF}WARC-Type: ", kind, f"{CRLF}WARC-Record-ID: <urn:page:", F.col("id"),
+        f">{CRLF}WARC-Date: {date}{CRLF}WARC-Target-URI: ", F.col("url"), f"{CRLF}WARC-Payload-Digest: sha1:",
+        F.col("digest"), f"{CRLF}Content-Type: application/http;msgtype=response{CRLF}Content-Length: ",
+        F.octet_length(block).cast("string"), CRLF * 2, block, CRLF * 2,
+    )
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, a record's text, as a gzip member without its last byte, which is zero.
+
+    A text that is NULL leaves the member that the column before has.
+    """
+    for batch in batches:
+        *others, records = batch.columns
+        for at in range(0, batch.num_rows, ROWS_OUT):
+            members = []
+            for i in range(at, min(at + ROWS_OUT, batch.num_rows)):
+                record = records[i].as_py()
+                member = others[-1][i].as_py() if record is None else gzip.compress(record.encode(), 6, mtime=0)[:-1]
+                if record is not None and len(record) >= 1 << 22 and len(record.encode()) >= 1 << 24:
+                    # The last byte counts units of 16 MB. An empty member after it ends in zero.
+                    member = gzip.compress(record.encode(), 6, mtime=0) + gzip.compress(b"", mtime=0)[:-1]
+                members.append(member)
+            kept = [c.slice(at, ROWS_OUT) for c in others[:-1]]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(members, pa.binary())], [*batch.schema.names[:-2], "member"])
+
+
 def _records(pages: DataFrame, date: str) -> DataFrame:
-    """The text of one record for each page."""
+    """One gzip member for each page, without its last byte."""
     html = F.coalesce("html", F.lit(""))
     digested = pages.select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("id"), F.col("page_id"), html.alias("html"),
+        F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("id"),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]+", "%20").alias("url"),
-        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"),
+        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("bytes"), html.alias("html"),
     )
     # Small columns only: payload digests that more than one page has.
     kept = (
@@ -52,41 +87,36 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         .where("n > 1")
         .select("digest", "first")
     )
-    rows = digested.join(kept, "digest", "left")
-    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-
-    def lines(*parts):
-        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
-
-    http = lines(
+    http = _lines(
         f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: ",
         F.col("bytes").cast("string"), CRLF * 2,
     )
-    block = F.when(revisit, http).otherwise(F.concat(http, "html"))
-    kind = F.when(
-        revisit,
-        lines(f"revisit{CRLF}WARC-Profile: {PROFILE}{CRLF}WARC-Refers-To: <urn:page:", F.col("first").cast("string"), ">"),
-    ).otherwise("response")
-    return rows.withColumn("block", block).select(
-        lines(
-            f"WARC/1.1{CRLF}WARC-Type: ", kind, f"{CRLF}WARC-Record-ID: <urn:page:", F.col("id"),
-            f">{CRLF}WARC-Date: {date}{CRLF}WARC-Target-URI: ", F.col("url"), f"{CRLF}WARC-Payload-Digest: sha1:",
-            F.col("digest"), f"{CRLF}Content-Type: application/http;msgtype=response{CRLF}Content-Length: ",
-            F.octet_length("block").cast("string"), CRLF * 2, F.col("block"), CRLF + "\r",
-        ).alias("value")
+    # Pages move to their digests as finished, compressed responses. Those that turn out to be revisits are written anew.
+    small = "page_id long, id string, url string, digest string, bytes long"
+    nothing = F.lit(None).cast("binary").alias("member")
+    response = _record(F.lit("response"), F.concat(http, "html"), date).alias("record")
+    responses = digested.select(*digested.columns[:-1], nothing, response).mapInArrow(_members, f"{small}, member binary")
+    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    refers = _lines(
+        f"revisit{CRLF}WARC-Profile: {PROFILE}{CRLF}WARC-Refers-To: <urn:page:", F.col("first").cast("string"), ">"
+    )
+    rows = responses.join(kept, "digest", "left")
+    return rows.select("member", F.when(revisit, _record(refers, http, date)).alias("record")).mapInArrow(
+        _members, "member binary"
     )
 
 
 def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write one record per page to WARC files in the new folder ``path``.
+    """Write one record per page to WARC files in the new folder ``path``, each record a gzip member.
 
     Of pages with equal HTML of at least 1000 bytes, the one with the largest
     ``page_id`` is a response and the others are revisits of it. NULL HTML is an
     empty payload, and a NULL ``page_id`` gives an id without a number. Repeated
     rows give repeated records; other columns are ignored.
     """
-    # The writer ends each value with a line feed, which is the last byte of a record.
-    _records(pages, date).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    # The writer ends each value with a separator, which is the last byte of a member.
+    members = _records(pages, date).select(F.col("member").cast("string").alias("value"))
+    members.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\0").text(path)
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -137,7 +167,7 @@ def _payload(headers: dict, block: bytes) -> bytes:
 
 
 def _member(data: bytes, at: int) -> tuple[int, Iterator[tuple[dict | None, bytes]]] | None:
-    """End and contents of the gzip member that starts at ``at``, or None if it is torn or has no sound record."""
+    """End and contents of the gzip member that starts at ``at``, or None if it is torn or has bytes but no sound record."""
     member = zlib.decompressobj(31)
     try:
         inner = member.decompress(memoryview(data)[at:])
@@ -145,7 +175,7 @@ def _member(data: bytes, at: int) -> tuple[int, Iterator[tuple[dict | None, byte
         return None
     records = ((headers, block) for _, _, headers, block in salvage(inner, VERSION))
     first = list(itertools.islice(records, 2))  # a damaged stretch is followed by a sound record or by nothing
-    if not member.eof or all(headers is None for headers, _ in first):
+    if not member.eof or (inner and all(headers is None for headers, _ in first)):
         return None
     return len(data) - len(member.unused_data), itertools.chain(first, records)
 
