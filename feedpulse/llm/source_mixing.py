@@ -79,7 +79,7 @@ def mix_sources(
     ``carried`` columns in ``document``, and ``size``, ``source_size``, ``target``, ``times``.
     The shuffle depends on ``seed`` and ``doc_id`` alone, so reruns agree. NULL
     source is a source of its own, NULL text has no words, repeated rows count each,
-    and an empty table gives an empty mix.
+    a source without any word is taken once, and an empty table gives an empty mix.
     """
     size = word_count() if size is None else size
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
@@ -100,6 +100,7 @@ def mix_sources(
 
     cut = _budget_cut(queued, finish, budget, passes, rows)
     times = sum((F.when(finish(F.lit(i)) <= F.lit(cut), 1).otherwise(0) for i in range(passes)), F.lit(0))
+    times = F.when(F.col("source_size") == 0, F.lit(1)).otherwise(times)
     return queued.select("document", "size", "source_size", "target", times.alias("times"))
 
 
@@ -114,8 +115,9 @@ def _budget_cut(queued: DataFrame, finish, budget: int | None, passes: int, rows
         "size", "source_size", "weight", "before", "target", "level",
         F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("served"),
     ).select("size", "level", finish(F.col("served")).alias("finish"))
+    # Without any word in the table there is nothing to share out, and every target is 0.
+    slim = slim.where(F.col("level") > 0)
     slim = slim.withColumn("range", F.least(F.floor(F.col("finish") / F.col("level") * ranges), F.lit(2 * ranges)))
-    slim = slim.where(F.col("level").isNotNull())
     per_range = slim.groupBy("range").agg(F.sum("size").alias("size"))
     spent = F.sum("size").over(Window.orderBy("range"))
     goal = budget if budget is not None else queued.agg(F.sum("size")).first()[0]

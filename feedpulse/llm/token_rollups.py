@@ -25,11 +25,11 @@ COMMITS = "batch_id string, attempt string"
 
 
 def token_count(tokenizer_dir: str | None = None) -> Column:
-    """Tokens of ``text`` under the vocabulary that ``tokenizer`` names; NULL has none."""
+    """Tokens of ``text`` under the vocabulary that ``tokenizer`` names; a NULL text or tokenizer has none."""
 
     def count(texts: pa.Array, names: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), names.to_pylist(), strict=True)
-        return pa.array([len(byte_bpe(tokenizer_dir, name).ids(text)) if text else 0 for text, name in pairs], pa.int64())
+        return pa.array([len(byte_bpe(tokenizer_dir, name).ids(text)) if text and name else 0 for text, name in pairs], pa.int64())
 
     count.__annotations__ = {"texts": pa.Array, "names": pa.Array, "return": pa.Array}
     return F.arrow_udf(count, "long")("text", "tokenizer")
@@ -57,14 +57,19 @@ class TokenRollups:
         """Count a batch; False if it was committed before.
 
         ``changes`` has ``change`` (a key of ``SIGNS``), ``source``, ``lang``,
-        ``tokenizer`` and ``text``. NULL sources and languages are groups of their
-        own, repeated rows count each, and an empty batch commits nothing but its id.
+        ``tokenizer`` and ``text``. NULL sources, languages and tokenizers are groups of
+        their own; without a tokenizer, documents and characters count but no tokens.
+        Repeated rows count each, and an empty batch commits nothing but its id. A NULL or
+        unknown ``change`` fails the batch before anything is stored.
         """
         if not self._table("commits", COMMITS).where(F.col("batch_id") == batch_id).isEmpty():
             return False
         attempt = uuid.uuid4().hex
         sign = F.element_at(F.create_map(*[F.lit(x) for pair in SIGNS.items() for x in pair]), F.col("change"))
-        counted = changes.where(F.col("change").isin(*SIGNS)).select(
+        known = F.coalesce(F.col("change").isin(*SIGNS), F.lit(False))
+        refused = F.raise_error(F.concat(F.lit("unknown change: "), F.coalesce("change", F.lit("NULL")))).cast("int")
+        sign = F.when(known, sign).otherwise(refused)
+        counted = changes.select(
             *KEYS, sign.alias("docs"), (sign * token_count(self.tokenizer_dir)).alias("tokens"),
             (sign * F.coalesce(F.length("text"), F.lit(0))).alias("chars"),
         )

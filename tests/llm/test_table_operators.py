@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -37,6 +38,13 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     assert source_mixing.mix_sources(no_docs, source_mixing.tempered_weights(no_docs)).count() == 0
 
 
+def test_mix_of_a_table_without_words(spark):
+    docs = spark.createDataFrame([(1, "a", ""), (2, None, None), (3, "a", " ")], "doc_id long, source string, text string")
+    mixed = source_mixing.mix_sources(docs, source_mixing.cycling_weights(docs)).collect()
+    assert sorted((r["document"]["doc_id"], r["size"], r["target"], r["times"]) for r in mixed) == [
+        (1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 1)]
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rows = [(i, i // 3 if i < 300 else None) for i in range(1001)] + [(i, -1) for i in range(2000, 2400)]
     docs = spark.createDataFrame(rows, "doc_id long, link long")
@@ -84,6 +92,22 @@ def test_archive_round_trip(spark, out_dir):
     assert bytes(by_id["<urn:page:6>"]["payload"]).decode() == pages[5][2]
 
 
+def test_very_long_and_damaged_pages_of_an_archive(spark, out_dir):
+    html = ["x" * (1 << 24), "y" * 2_000, "z" * 3_000]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    warc.write_warc(pages.coalesce(1), f"{out_dir}/warc")
+    (name,) = [n for n in os.listdir(f"{out_dir}/warc") if n.startswith("part")]
+    with open(f"{out_dir}/warc/{name}", "rb") as file:
+        data = file.read()
+    found = list(warc.salvage(data))
+    assert sorted(len(b.partition(b"\r\n\r\n")[2]) for _, _, h, b in found) == sorted(map(len, html))
+    at, length = next((at, n) for at, n, _, b in found if b"y" * 2_000 in b)
+    torn = data[: at + length // 2] + data[at + length // 2 + 5 :]  # deliberately damaged
+    found = list(warc.salvage(torn))
+    assert [h is None for _, _, h, _ in found].count(True) == 1
+    assert sorted(len(b.partition(b"\r\n\r\n")[2]) for _, _, h, b in found if h) == [3_000, 1 << 24]
+
+
 def test_salvage_skips_damage():
     def record(i, body):
         digest = hashlib.sha1(body).hexdigest()
@@ -135,6 +159,16 @@ def test_rollups_count_each_batch_once(spark, out_dir):
     assert [tuple(r) for r in rollups.totals().collect()] == [("a", None, "byte_bpe_50k", 2, 5, 20)]
 
 
+def test_rollups_without_a_tokenizer_and_with_unknown_changes(spark, out_dir):
+    columns = "change string, source string, lang string, tokenizer string, text string"
+    rollups = TokenRollups(spark, out_dir)
+    assert rollups.apply("1", spark.createDataFrame([("insert", "a", None, None, "one two")], columns))
+    for change in (None, "upsert"):
+        with pytest.raises(Exception, match="unknown change"):
+            rollups.apply("2", spark.createDataFrame([(change, "a", None, None, "x")], columns))
+    assert [tuple(r) for r in rollups.totals().collect()] == [("a", None, None, 1, 0, 7)]
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(4)
     rows = [(i, (rng.normal(size=6) * 10 ** rng.integers(0, 4)).round().tolist()) for i in range(400)]
