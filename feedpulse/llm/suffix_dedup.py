@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import text_arrays as ta
-from feedpulse.llm.tables import read_table, record_batch, with_own_ids, written
+from feedpulse.llm.tables import OWN_ID, read_table, record_batch, with_own_ids, written
 
 MATCH = 50
 GRAM = 8
 # Strings that start at least this far before their gram share the bytes between; the others share what follows it.
 AHEAD = 21
 DOCS_PER_SHARE = 16_000
+STRETCHED = "_feedpulse_stretches"
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
 SUFFIXES = "share int, docs binary, counts binary, start binary, width binary, key binary"
@@ -216,16 +217,32 @@ def _match_strings(table: pa.Table) -> pa.Table:
     return _stretches((_gathered(table)[1], True))
 
 
+def _covered(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Which bytes lie in a string that starts in one of the stretches."""
+    begin = offsets[row] + start
+    change = np.bincount(begin, minlength=len(data) + 1)
+    change -= np.bincount(begin + width + MATCH - 1, minlength=len(data) + 1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+    """What is left of each text without its stretches."""
+    (row, start, width), left = _listed(stretches), []
+    for at, data, offsets in ta.slices(texts):
+        here = slice(*np.searchsorted(row, (at, at + len(offsets) - 1)))
+        kept = ~_covered(data, offsets, row[here] - at, start[here], width[here])
+        cuts, data = np.append(0, np.cumsum(kept))[offsets], data[kept].tobytes()
+        left += [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.array(left, pa.binary())
+
+
 def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the settled stretches out of each text."""
     for batch in batches:
         doc, (row, start, width) = batch.column(0).to_pylist(), _listed(batch.column(2))
         for at, data, offsets in ta.compressed_slices(batch.column(1)):
             here = slice(*np.searchsorted(row, (at, at + len(offsets) - 1)))
-            begin = offsets[row[here] - at] + start[here]
-            change = np.bincount(begin, minlength=len(data) + 1)
-            change -= np.bincount(begin + width[here] + MATCH - 1, minlength=len(data) + 1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = _covered(data, offsets, row[here] - at, start[here], width[here])
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             edges = offsets[1:-1][offsets[1:-1] < len(data)]
@@ -242,10 +259,28 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _per_document(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("stretches"))
+
+
 def _with_stretches(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
-    per_doc = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("stretches"))
     packed = docs.mapInArrow(ta.compress, ta.COMPRESSED)
-    return packed.join(per_doc, "doc_id", how).select("doc_id", "text", "stretches")
+    return packed.join(_per_document(stretches), "doc_id", how).select("doc_id", "text", "stretches")
+
+
+def _repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Where in each document of ``docs`` (``doc_id, text``) strings start that an earlier one has."""
+    shares = max(1, -(-docs.count() // DOCS_PER_SHARE))
+    sampled = docs.where("doc_id IS NOT NULL").mapInArrow(functools.partial(_sample, shares), SUFFIXES)
+    matched = written(sampled.groupBy("share").applyInArrow(_match_suffixes, STRETCHES), "suffixes")
+    unsettled = _with_stretches(docs, matched.where("NOT settled"), "inner")
+    strings = unsettled.mapInArrow(functools.partial(_single_strings, shares), SUFFIXES)
+    edges = strings.groupBy("share").applyInArrow(_match_strings, STRETCHES)
+    return matched.where("settled").union(edges)
+
+
+def _ids_and_texts(docs: DataFrame, name: str) -> DataFrame:
+    return docs.select(F.col(name).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -259,14 +294,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     other. A text without ``doc_id`` has no place in the order and stays whole. An
     empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    shares = max(1, -(-docs.count() // DOCS_PER_SHARE))
-    sampled = docs.where("doc_id IS NOT NULL").mapInArrow(functools.partial(_sample, shares), SUFFIXES)
-    matched = written(sampled.groupBy("share").applyInArrow(_match_suffixes, STRETCHES), "suffixes")
-    unsettled = _with_stretches(docs, matched.where("NOT settled"), "inner")
-    strings = unsettled.mapInArrow(functools.partial(_single_strings, shares), SUFFIXES)
-    edges = strings.groupBy("share").applyInArrow(_match_strings, STRETCHES)
-    return _with_stretches(docs, matched.where("settled").union(edges), "left").mapInArrow(_reduce, REDUCED)
+    docs = _ids_and_texts(docs, "doc_id")
+    return _with_stretches(docs, _repeated_stretches(docs), "left").mapInArrow(_reduce, REDUCED)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -275,16 +304,17 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     A character that is cut in two by the end of a removed run goes as a whole.
     Different texts under one ``doc_id`` count as documents of their own.
     """
-    docs = with_own_ids(docs).withColumn("_id", F.when(F.col("doc_id").isNotNull(), F.col("_id")))
-    named = docs.select(F.col("_id").alias("doc_id"), "text")
-    reduced = remove_repeated_passages(named).where("n_removed > 0").dropDuplicates(["doc_id"])
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    shorter = reduced.select(F.col("doc_id").alias("reduced_id"), text.alias("reduced_text"))
-    rows = docs.select(F.struct("*").alias("row"), "_id")
-    joined = rows.join(shorter, F.col("_id") == F.col("reduced_id"), "left")
-    new = F.when(F.col("reduced_id").isNotNull(), F.col("reduced_text")).otherwise(F.col("row.text"))
-    kept = joined.select(F.col("row").withField("text", new).alias("row"))
-    return kept.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*").drop("_id")
+    columns = docs.columns
+    docs = with_own_ids(docs).withColumn(OWN_ID, F.when(F.col("doc_id").isNotNull(), F.col(OWN_ID)))
+    stretches = _per_document(_repeated_stretches(_ids_and_texts(docs, OWN_ID)))
+    # The whole rows move once, with what is to be cut out of them.
+    joined = docs.join(stretches.select(F.col("doc_id").alias(OWN_ID), F.col("stretches").alias(STRETCHED)), OWN_ID, "left")
+    repeats = F.col(STRETCHED).isNotNull()
+    # Only texts with something to cut go to Python.
+    kept = F.arrow_udf(_cut, "binary")(F.when(repeats, F.col("text")), F.col(STRETCHED))
+    shorter = F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("�"), F.lit(""))
+    texts = joined.withColumn("text", F.when(repeats, shorter).otherwise(F.col("text")))
+    return texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*columns)
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

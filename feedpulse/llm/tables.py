@@ -45,15 +45,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Named so that no column of a caller's table is overwritten.
+OWN_ID = "_feedpulse_id"
+
+
 def with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_id``, a whole number that different texts never share.
+    """``docs`` with ``OWN_ID``, a whole number that different texts never share.
 
     It is ``doc_id`` where that names each row. If ids are missing or repeated, each pair
     of ``doc_id`` and ``text`` gets a number, ascending with ``doc_id``; NULL comes last.
     """
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("_id", F.col("doc_id").cast("long"))
-    pairs = docs.select(F.col("doc_id").alias("_doc"), F.sha2("text", 256).alias("_text")).distinct()
-    pairs = pairs.orderBy(F.asc_nulls_last("_doc"), "_text").withColumn("_id", F.monotonically_increasing_id())
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.sha2("text", 256).eqNullSafe(F.col("_text"))
-    return written(docs.join(written(pairs, "ids"), same).drop("_doc", "_text"), "identified")
+        return docs.withColumn(OWN_ID, F.col("doc_id").cast("long"))
+    pairs = docs.select(F.col("doc_id").alias("_feedpulse_doc"), F.sha2("text", 256).alias("_feedpulse_text")).distinct()
+    pairs = pairs.orderBy(F.asc_nulls_last("_feedpulse_doc"), "_feedpulse_text").withColumn(OWN_ID, F.monotonically_increasing_id())
+    same = F.col("doc_id").eqNullSafe(F.col("_feedpulse_doc")) & F.sha2("text", 256).eqNullSafe(F.col("_feedpulse_text"))
+    return written(docs.join(written(pairs, "ids"), same).drop("_feedpulse_doc", "_feedpulse_text"), "identified")

@@ -26,3 +26,12 @@ def test_texts_under_one_id_are_reduced_each(spark):
     rows = [(1, passage), (2, "own start " + passage), (2, "something else"), (None, "no id")]
     left = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert set(map(tuple, left.collect())) == {(1, passage), (2, "own start "), (2, "something else"), (None, "no id")}
+
+
+def test_columns_of_any_name_survive(spark):
+    words = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, words, "a", 7), (2, words + " x", "b", 8), (3, "other", "c", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, stretches long")
+    assert {tuple(r) for r in one_of_each_group(docs).collect()} == {rows[0], rows[2]}
+    left = {tuple(r) for r in without_repeated_passages(docs).collect()}
+    assert left == {rows[0], (2, " x", "b", 8), rows[2]}
