@@ -24,6 +24,7 @@ from feedpulse.llm.tables import read_table, record_batch, scratch_folder
 REVISIT_BYTES = 1_000
 RECORDS_PER_FILE = 10_000
 ROWS_OUT = 200
+READ_BYTES = 16_384
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -62,10 +63,10 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = []
             for i in range(at, min(at + ROWS_OUT, batch.num_rows)):
                 record = records[i].as_py()
-                member = others[-1][i].as_py() if record is None else gzip.compress(record.encode(), 6, mtime=0)[:-1]
+                member = others[-1][i].as_py() if record is None else gzip.compress(record.encode(), 1, mtime=0)[:-1]
                 if record is not None and len(record) >= 1 << 22 and len(record.encode()) >= 1 << 24:
                     # The last byte counts units of 16 MB. An empty member after it ends in zero.
-                    member = gzip.compress(record.encode(), 6, mtime=0) + gzip.compress(b"", mtime=0)[:-1]
+                    member = gzip.compress(record.encode(), 1, mtime=0) + gzip.compress(b"", mtime=0)[:-1]
                 members.append(member)
             kept = [c.slice(at, ROWS_OUT) for c in others[:-1]]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(members, pa.binary())], [*batch.schema.names[:-2], "member"])
@@ -168,16 +169,20 @@ def _payload(headers: dict, block: bytes) -> bytes:
 
 def _member(data: bytes, at: int) -> tuple[int, Iterator[tuple[dict | None, bytes]]] | None:
     """End and contents of the gzip member that starts at ``at``, or None if it is torn or has bytes but no sound record."""
-    member = zlib.decompressobj(31)
+    member, pieces, end = zlib.decompressobj(31), [], at
     try:
-        inner = member.decompress(memoryview(data)[at:])
+        # In steps, since what follows the member is copied each time.
+        while not member.eof and end < len(data):
+            pieces.append(member.decompress(data[end : end + READ_BYTES]))
+            end = min(end + READ_BYTES, len(data))
     except zlib.error:
         return None
+    inner = b"".join(pieces)
     records = ((headers, block) for _, _, headers, block in salvage(inner, VERSION))
     first = list(itertools.islice(records, 2))  # a damaged stretch is followed by a sound record or by nothing
     if not member.eof or (inner and all(headers is None for headers, _ in first)):
         return None
-    return len(data) - len(member.unused_data), itertools.chain(first, records)
+    return end - len(member.unused_data), itertools.chain(first, records)
 
 
 def salvage(data: bytes, start: re.Pattern = START) -> Iterator[tuple[int, int, dict | None, bytes]]:
