@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the feed and messenger event streams.
 
 * ``sources``  -- the two event tables as one tagged stream, in arrival order.
-* ``state``    -- per-micro-batch tables on shared storage, replay-safe.
+* ``state``    -- tables that grow by a slice per micro-batch, replay-safe, in a fixed number of folders.
 * ``metrics``  -- 15-minute metrics: updated as accepted late rows arrive, or
   emitted once when an event-time watermark passes a bucket.
-* ``alerts``   -- each bucket judged once, shortly after it closes, on the rows
-  that had arrived; alerts appended once per ``(metric, ts)``.
+* ``alerts``   -- each bucket judged on the rows that had arrived shortly after it
+  closed; one verdict per ``(metric, ts)``, corrected when messages land late.
 
 Every job keeps its checkpoint and state under one folder on storage that all
 executors and driver restarts can reach (the session's ``spark.checkpoint.dir``
