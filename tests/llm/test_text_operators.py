@@ -1,11 +1,14 @@
 """Operators on texts against direct computation, on invented rows with every kind of oddity."""
 
 import hashlib
+import itertools
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedpulse.llm import fertility_rules, line_crf, overlap_join, packing, suffix_dedup
@@ -91,6 +94,44 @@ def test_large_candidate_groups_are_searched_in_blocks(odd_docs, odd_texts, monk
     assert found == components_by_comparison(odd_texts, 3, 60)
 
 
+@pytest.mark.parametrize(("percent", "least_groups"), [(30, 1), (80, 7)])
+def test_sketches_rule_out_no_link(percent, least_groups):
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(1, 1 << 62, n, dtype=np.uint64)) for n in (1, 3, 40, 200, 250, 300, 700)]
+    sets += [np.append(s[: len(s) * 9 // 10 + 1], rng.integers(1, 1 << 62, len(s) // 20, dtype=np.uint64)) for s in sets]
+    sets += [np.append(sets[5], rng.integers(1, 1 << 62, 500, dtype=np.uint64))]
+    row, size = np.repeat(np.arange(len(sets)), list(map(len, sets))), list(map(len, sets))
+    sketch = overlap_join.sketches(row, np.concatenate(sets), len(sets))
+    table = pa.table({"doc_id": range(len(sets)), "n_shingles": size, "sketch": sketch})
+    root = list(range(len(sets)))
+    for tie in overlap_join._possible(percent, table).to_pylist():
+        root = [root[tie["a"]] if r == root[tie["b"]] else r for r in root]
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        linked = 100 * both >= percent * (size[a] + size[b] - both)
+        assert not linked or root[a] == root[b]
+    assert len(set(root)) >= least_groups
+
+
+def test_common_passages_do_not_gather_candidates(spark):
+    """Documents that share a third of their words, and nothing else, are not searched together."""
+    rng = random.Random(3)
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [passage + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(300)]
+    sets = [overlap_join.shingle_sets(*_flat(t), 5)[1] for t in texts]
+    row = np.repeat(np.arange(300), list(map(len, sets)))
+    sketch = overlap_join.sketches(row, np.concatenate(sets), 300)
+    rows = [(i, i, len(s), bytearray(b)) for i, (s, b) in enumerate(zip(sets, sketch, strict=True))]
+    stands = spark.createDataFrame(rows, "doc_id long, first long, n_shingles long, sketch binary")
+    agreeing = spark.createDataFrame([(i, 0) for i in range(1, 300)], "a long, b long")
+    assert overlap_join.candidate_groups(agreeing, stands, 80).count() == 0
+
+
+def _flat(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
 def test_packing_is_gapless_and_whole(odd_docs, odd_texts):
     rows = packing.pack_documents(odd_docs, window_sequences=2).collect()
     bpe = byte_bpe(None, packing.VOCABULARY)
