@@ -9,15 +9,19 @@ Report table (one per deployment), partitioned by ``report`` and ``day``::
 'chart' (the seven-day panel series). Writes use dynamic partition overwrite,
 so a rerun for a day replaces that day's partition and nothing else.
 
-Alert table, partitioned by the bucket's ``date`` and keyed by ``(metric, ts)``:
-alerts already stored are never appended again, so reruns and retries of the
-same run publish nothing twice.
+Alert table, partitioned by ``run_date`` and ``attempt`` and keyed by ``(metric, ts)``:
+alerts already stored are never appended again, so reruns and retries of the same
+run publish nothing twice. Each run adds one file in a folder of its own, which
+appears whole or not at all; the charts of its alerts are stored before it, under the
+same ``attempt``. Runs that overlap may store the same alert, each in its own folder;
+``published_alerts`` then shows the one of the earlier run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -426,11 +430,32 @@ def report_corrections_job(
     return wrong
 
 
+def published_alerts(
+    spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame | None:
+    """The alerts that runs have stored under ``root``, each metric's bucket once; None before the first alert.
+
+    ``first`` and ``last`` limit them to runs of these days. An alert that overlapping runs
+    stored twice is that of the smaller ``run_ts``, and of one attempt where these are equal.
+    ``attempt`` and ``metric`` lead to its chart in the chart table.
+    """
+    stored = read_if_written(spark, os.path.join(root, "alert_table"))
+    if stored is None:
+        return None
+    if first is not None:
+        stored = stored.where(F.col("run_date") >= F.lit(first))
+    if last is not None:
+        stored = stored.where(F.col("run_date") <= F.lit(last))
+    others = [c for c in ALERT_COLUMNS if c not in ("metric", "ts")]
+    earliest = F.min_by(F.struct(*others, "run_ts", "attempt"), F.struct("run_ts", "attempt")).alias("alert")
+    return stored.groupBy("metric", "ts").agg(earliest).select("metric", "ts", "alert.*")
+
+
 def alert_job(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = ALERT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """One 15-minute alert run: judge each monitored metric's latest bucket, publish new alerts
-    and the charts of the alerting metrics, and return this run's alerts."""
+    with the charts of their metrics, and return this run's alerts."""
     as_of = as_datetime(as_of)
     root = output_dir or job_folder(spark, "alerts", tables_dir)
     config = anomaly.enabled_metrics(load_monitored_metrics(spark, tables_dir))
@@ -439,25 +464,18 @@ def alert_job(
     # in the shared checkpoint folder instead of scanning the events three times.
     series = alerting._detector_series(buckets).checkpoint(eager=True)
     judged = anomaly.replay(series, config)
-    found = anomaly.alert_rows(anomaly.latest(judged), config).select(*ALERT_COLUMNS)
-    stored_path = os.path.join(root, "alert_table")
-    stored = read_if_written(spark, stored_path)
-    fresh = found if stored is None else found.join(stored.select("metric", "ts"), ["metric", "ts"], "left_anti")
-    (
-        fresh.withColumn("run_ts", ntz(as_of))
-        .withColumn("date", F.to_date("ts"))
-        .write.mode("append")
-        .partitionBy("date")
-        .parquet(stored_path)
-    )
-    charts = anomaly.bands(series, config, look_ahead=True).join(found.select("metric"), "metric", "left_semi")
-    _overwrite_partitions(
-        charts.select("metric", "ts", "value", "up", "down").withColumn(
-            "run_ts", F.lit(as_of.isoformat(sep=" ")).cast("string")
-        ),
-        os.path.join(root, "alert_chart_table"),
-        "run_ts",
-    )
+    found = anomaly.alert_rows(anomaly.latest(judged), config).select(*ALERT_COLUMNS).checkpoint(eager=True)
+    # A run judges buckets of its own day and the day before, so only neighbouring days' runs share any.
+    day = dt.timedelta(days=1)
+    stored = published_alerts(spark, root, as_of.date() - day, as_of.date() + day)
+    fresh = found if stored is None else found.join(stored, ["metric", "ts"], "left_anti")
+    if fresh.isEmpty():
+        return found
+    attempt = os.path.join(f"run_date={as_of.date()}", f"attempt=run-{uuid.uuid4().hex}")
+    charts = anomaly.bands(series, config, look_ahead=True).join(fresh.select("metric"), "metric", "left_semi")
+    charts = charts.select("metric", "ts", "value", "up", "down").withColumn("run_ts", ntz(as_of))
+    charts.coalesce(1).write.parquet(os.path.join(root, "alert_chart_table", attempt))
+    fresh.withColumn("run_ts", ntz(as_of)).coalesce(1).write.parquet(os.path.join(root, "alert_table", attempt))
     return found
 
 

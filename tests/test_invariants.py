@@ -1,6 +1,8 @@
 """Laws that tie queries together and make results independent of physical layout."""
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -57,6 +59,30 @@ def test_alert_job_publishes_each_alert_once(spark, sf001, out_dir):
     assert stored.select("metric", "ts").distinct().count() == len(first)
 
 
+def test_overlapping_alert_runs_publish_each_alert_once(spark, sf001, out_dir, monkeypatch):
+    """Both runs look for stored alerts before either stores its own."""
+    both_looked, look = threading.Barrier(2, timeout=300), jobs.published_alerts
+
+    def look_together(*args):
+        stored = look(*args)
+        both_looked.wait()
+        return stored
+
+    monkeypatch.setattr(jobs, "published_alerts", look_together)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda: rows_of(jobs.alert_job(spark, sf001, output_dir=out_dir))) for _ in range(2)]
+        first, second = (run.result() for run in runs)
+    assert first and first == second
+    assert spark.read.parquet(f"{out_dir}/alert_table").count() == 2 * len(first)
+    published = look(spark, out_dir)
+    assert rows_of(published.select(*jobs.ALERT_COLUMNS)) == first
+    charts = spark.read.parquet(f"{out_dir}/alert_chart_table")
+    assert charts.join(published, ["attempt", "metric", "ts"], "left_semi").count() == len(first)
+    monkeypatch.undo()
+    jobs.alert_job(spark, sf001, output_dir=out_dir)
+    assert spark.read.parquet(f"{out_dir}/alert_table").count() == 2 * len(first)
+
+
 def test_report_rerun_replaces_its_partition(spark, sf001, out_dir):
     a = rows_of(jobs.feed_report_job(spark, sf001, output_dir=out_dir))
     b = rows_of(jobs.feed_report_job(spark, sf001, output_dir=out_dir))
