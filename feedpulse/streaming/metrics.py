@@ -34,6 +34,8 @@ from feedpulse.streaming.state import BatchTable
 STREAM_COLUMNS = ["ts", "date", "hm", "dau", "likes", "views", "ctr", "sent", "messenger_users"]
 ALLOWED_LATENESS = dt.timedelta(days=1)
 WATERMARK_DELAY = dt.timedelta(hours=1)
+# Sets into which the users of a bucket are dealt, so that none of them grows large.
+USER_SLICES = 64
 
 
 # Equivalent DuckDB SQL: the table the late-row-accepting stream holds once drained, default allowance.
@@ -234,22 +236,26 @@ def watermarked(events: DataFrame, delay: dt.timedelta) -> DataFrame:
 def watermarked_metrics(events: DataFrame) -> DataFrame:
     """Append-mode metrics of ``watermarked`` rows: each bucket is emitted once the watermark passes it.
 
-    Rows are first reduced to one per bucket and user, so no state row holds a bucket's users.
+    The users of a bucket are kept as sets, each of one slice of all users. A set takes a
+    few bytes a user, where a state row for each user would take hundreds.
     """
-    feed, known = F.col("kind") == "feed", F.col("user_id").isNotNull()
-    per_user = events.groupBy("bucket", "kind", "user_id").agg(
+    feed = F.col("kind") == "feed"
+    per_slice = events.groupBy("bucket", "kind", F.pmod(F.xxhash64("user_id"), F.lit(USER_SLICES)).alias("slice")).agg(
         F.count(F.lit(1)).alias("n"),
+        F.collect_set("user_id").alias("users"),
         F.count_if(feed & is_exact_action(F.col("action"), "like")).alias("likes"),
         F.count_if(feed & is_exact_action(F.col("action"), "view")).alias("views"),
         F.count("receiver_id").alias("sent"),
     )
-    agg = per_user.groupBy("bucket").agg(
+    # Slices share no user, so the sizes of their sets add up.
+    users = F.size("users").cast("long")
+    agg = per_slice.groupBy("bucket").agg(
         F.sum(F.when(feed, F.col("n")).otherwise(0)).alias("feed_rows"),
-        F.count_if(feed & known).alias("dau"),
+        F.sum(F.when(feed, users).otherwise(0)).alias("dau"),
         F.sum("likes").alias("likes"),
         F.sum("views").alias("views"),
         F.sum("sent").alias("sent"),
-        F.count_if(~feed & known).alias("messenger_users"),
+        F.sum(F.when(feed, 0).otherwise(users)).alias("messenger_users"),
     )
     ts = F.col("bucket").cast("timestamp_ntz")
     return agg.where(F.col("feed_rows") > 0).select(
@@ -277,7 +283,7 @@ def intraday_metrics_watermarked(
     Buckets still inside the watermark delay of the newest event are not
     emitted until later events move the watermark past them.
     """
-    root = _job_root(spark, "intraday_watermarked", tables_dir, output_dir)
+    root = _job_root(spark, "watermarked_metrics", tables_dir, output_dir)
     table = os.path.join(root, "intraday_metrics_table")
     events = stream_events(spark, tables_dir, max_files_per_trigger, lambda source: watermarked(source, delay))
     query = (

@@ -12,6 +12,7 @@ import pytest
 
 from feedpulse.operators import anomaly
 from feedpulse.plans import replays
+from feedpulse.sources.tables import FEED_ACTIONS_SCHEMA
 from feedpulse.streaming import alerts, metrics, state
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -166,6 +167,30 @@ def test_watermarked_stream_emits_each_bucket_once(spark, source, out_dir):
         assert all(x <= y for x, y in zip(got, (bound[3], bound[4], bound[5], bound[7])))
 
 
+def _busy_bucket(spark, folder, users):
+    """Tables made up for the test: everyone likes and writes twice in one bucket; a day later one user shows up."""
+    noon, n = dt.datetime(2024, 3, 5, 12), 2 * users
+    rows = [(i % users, 1, "like", noon, noon, "iOS", "ads") for i in range(n)] + [(None, 1, "view", noon, noon, None, None)]
+    rows.append((1, 1, "view", *[noon + dt.timedelta(days=1)] * 2, "iOS", "ads"))
+    feed = spark.createDataFrame(rows, FEED_ACTIONS_SCHEMA)
+    feed.write.parquet(os.path.join(folder, "feed_actions.parquet"))
+    messages = feed.selectExpr("user_id", "post_id AS reciever_id", "time", "ingested_at", "os", "source")
+    messages.write.parquet(os.path.join(folder, "message_actions.parquet"))
+
+
+@pytest.mark.parametrize("job", [metrics.intraday_metrics_watermarked])
+def test_state_does_not_hold_a_row_for_each_user(spark, out_dir, job):
+    users = 3000
+    _busy_bucket(spark, out_dir, users)
+    first = job(spark, out_dir, output_dir=os.path.join(out_dir, "job")).orderBy("ts").first()
+    assert (first["dau"], first["likes"], first["views"], first["sent"], first["messenger_users"]) == (
+        users, 2 * users, 1, 2 * users + 1, users)
+    checkpoint = os.path.join(out_dir, "job", "checkpoint")
+    state_rows = spark.read.format("statestore").option("batchId", 0)
+    operators = [i for i in os.listdir(os.path.join(checkpoint, "state")) if i.isdigit()]
+    assert 0 < sum(state_rows.option("operatorId", i).load(checkpoint).count() for i in operators) < users / 5
+
+
 def test_long_running_alert_stream_publishes_the_batch_alerts(spark, source, out_dir):
     landing = _land(source, CHUNKS)
     query = alerts.start_alert_stream(spark, landing, output_dir=out_dir, processing_time="1 second", max_files_per_trigger=1)
