@@ -5,11 +5,11 @@ Two policies for late rows:
 * :func:`intraday_metrics_stream` accepts a row while its event time is at
   most ``allowed_lateness`` behind its arrival (and not more than five minutes
   ahead of it, which would be a broken device clock). The stream's state store
-  tells which users a bucket has not seen yet, and forgets them once the
-  allowance has passed. Every micro-batch stores what it adds to each bucket,
-  then rebuilds the days it touched from those sums and replaces them in the
-  metrics table. Its work follows its own rows, not the day so far, and a day
-  is always rewritten whole, so a replayed batch or a restart gives the same table.
+  holds the users that a bucket has seen, and forgets them once no accepted row
+  can follow. Every micro-batch stores what it adds to each bucket, then
+  rebuilds the days it touched from those sums and replaces them in the metrics
+  table. Its work follows its own rows, not the day so far, and a day is always
+  rewritten whole, so a replayed batch or a restart gives the same table.
 * :func:`intraday_metrics_watermarked` is a plain append-mode aggregation: a
   bucket is emitted once the event-time watermark passes it and later rows
   for it are dropped. Its state holds the user sets of the buckets inside the
@@ -71,64 +71,72 @@ def accepted(events: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
     return events.where(t.isNotNull() & (t <= ahead) & (t >= arrived - _interval(allowed_lateness)))
 
 
-def dedupe_window(allowed_lateness: dt.timedelta) -> dt.timedelta:
-    """How long after a user's first row in a bucket another accepted one can still arrive.
+def state_window(allowed_lateness: dt.timedelta) -> dt.timedelta:
+    """How far behind the newest bucket an accepted row's bucket can lie.
 
-    The first row may come five minutes before the bucket starts, the last one
-    ``allowed_lateness`` after it ends.
+    A row may be five minutes ahead of its arrival, a bucket starts up to 15 minutes before its
+    rows, and a row may be late by the allowance. The allowance counts twice, so that files
+    may also land out of order by as much.
     """
-    return allowed_lateness + dt.timedelta(minutes=FUTURE_TOLERANCE_MINUTES + BUCKET_MINUTES)
+    return 2 * allowed_lateness + dt.timedelta(minutes=FUTURE_TOLERANCE_MINUTES + BUCKET_MINUTES)
 
 
-def with_arrival_watermark(source: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
-    """One source's accepted rows with their bucket ``ts`` and a watermark on the arrival time.
+def with_bucket_watermark(source: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
+    """One source's accepted rows with their ``bucket`` and a watermark on it that passes no row still to come."""
+    delay = f"{int(state_window(allowed_lateness).total_seconds())} seconds"
+    # The watermark needs a zoned timestamp; the bucket start is computed zone-free and cast.
+    keyed = accepted(source, allowed_lateness).withColumn("bucket", bucket_start(F.col("time")).cast("timestamp"))
+    return keyed.withWatermark("bucket", delay)
 
-    Files land in order of arrival, so the watermark passes no row that is still to come.
-    """
-    delay = f"{int(dedupe_window(allowed_lateness).total_seconds())} seconds"
-    keyed = accepted(source, allowed_lateness).withColumns(
-        {"ts": bucket_start(F.col("time")), "arrived": F.col("ingested_at").cast("timestamp")}
-    )
-    return keyed.withWatermark("arrived", delay)
 
+def user_slice() -> Column:
+    """The slice of all users that ``user_id`` belongs to."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_SLICES))
 
-def rows_and_first_arrivals(events: DataFrame) -> DataFrame:
-    """Every event, and once more, marked ``first``, each user's first event in a bucket.
 
-    First events are found by the stream's own state store, which forgets a
-    user of a bucket once no accepted row of that bucket can arrive any more.
+def rows_and_user_counts(events: DataFrame) -> DataFrame:
+    """Every event, with a NULL ``slice``, and the distinct users so far of each bucket and slice with new events.
+
+    The stream's own state store holds the users of a bucket as sets, and forgets
+    them once no accepted row of that bucket can arrive any more.
     """
-    columns = ["kind", "ts", "user_id", "action", "receiver_id"]
-    first = events.where(F.col("user_id").isNotNull()).dropDuplicatesWithinWatermark(["kind", "ts", "user_id"])
-    return events.select(*columns, F.lit(False).alias("first")).unionByName(
-        first.select(*columns, F.lit(True).alias("first"))
+    ts = F.col("bucket").cast("timestamp_ntz").alias("ts")
+    users = events.where(F.col("user_id").isNotNull()).groupBy("bucket", "kind", user_slice().alias("slice"))
+    counts = users.agg(F.size(F.collect_set("user_id")).cast("long").alias("users"))
+    return events.select("kind", ts, "action", "receiver_id").unionByName(
+        counts.select("kind", ts, "slice", "users"), allowMissingColumns=True
     )
 
 
-INCREMENTS = ["feed_rows", "likes", "views", "sent", "dau", "messenger_users"]
+ADDED = ["feed_rows", "likes", "views", "sent"]
+GROWING = ["dau", "messenger_users"]
 
 
 def bucket_increments(batch: DataFrame) -> DataFrame:
-    """What the rows of :func:`rows_and_first_arrivals` add to each bucket."""
-    row, first = ~F.col("first"), F.col("first")
+    """What the rows of :func:`rows_and_user_counts` add to each bucket, and the users so far of its slices."""
+    row = F.col("slice").isNull()
     feed, message = F.col("kind") == "feed", F.col("kind") == "message"
-    return batch.groupBy("ts").agg(
+    return batch.groupBy("ts", "slice").agg(
         F.count_if(row & feed).alias("feed_rows"),
         F.count_if(row & feed & is_exact_action(F.col("action"), "like")).alias("likes"),
         F.count_if(row & feed & is_exact_action(F.col("action"), "view")).alias("views"),
         F.count_if(row & message & F.col("receiver_id").isNotNull()).alias("sent"),
-        F.count_if(first & feed).alias("dau"),
-        F.count_if(first & message).alias("messenger_users"),
+        F.coalesce(F.max(F.when(feed, F.col("users"))), F.lit(0)).alias("dau"),
+        F.coalesce(F.max(F.when(message, F.col("users"))), F.lit(0)).alias("messenger_users"),
     )
 
 
 def _totals(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("ts").agg(*[F.sum(c).alias(c) for c in INCREMENTS])
+    """Batches taken together: rows add up, and the users of a slice only ever grow."""
+    return increments.groupBy("ts", "slice").agg(
+        *[F.sum(c).alias(c) for c in ADDED], *[F.max(c).alias(c) for c in GROWING]
+    )
 
 
 def metrics_from_increments(increments: DataFrame) -> DataFrame:
     """Final bucket rows from stored increments; buckets without feed rows give no row."""
-    return _totals(increments).where(F.col("feed_rows") > 0).select(
+    totals = _totals(increments).groupBy("ts").agg(*[F.sum(c).alias(c) for c in [*ADDED, *GROWING]])
+    return totals.where(F.col("feed_rows") > 0).select(
         "ts",
         F.to_date("ts").alias("date"),
         hm_label(F.col("ts")).alias("hm"),
@@ -146,9 +154,10 @@ def _upsert_batch(root: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stored = BatchTable(batch.sparkSession, root, "increments")
-        stored.merge_if_due(batch_id, lambda settled: _totals(settled).coalesce(1))
+        stored.merge_if_due(batch_id, lambda settled: _totals(settled).repartition(1))
         # The only action on the batch itself: its state store must not run twice.
-        stored.write(bucket_increments(batch).coalesce(1), batch_id)
+        # It is added up in many tasks; only the sums go to one, which writes one file.
+        stored.write(bucket_increments(batch).repartition(1), batch_id)
         days = stored.slice(batch_id).select(F.to_date("ts").alias("date")).distinct()
         if days.isEmpty():
             return
@@ -171,13 +180,14 @@ def _job_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str |
 
 
 def _metrics_writer(spark, tables_dir, allowed_lateness, output_dir, max_files_per_trigger):
-    root = _job_root(spark, "intraday_stream", tables_dir, output_dir)
+    root = _job_root(spark, "metrics_stream", tables_dir, output_dir)
     events = stream_events(
-        spark, tables_dir, max_files_per_trigger, lambda source: with_arrival_watermark(source, allowed_lateness)
+        spark, tables_dir, max_files_per_trigger, lambda source: with_bucket_watermark(source, allowed_lateness)
     )
     writer = (
-        rows_and_first_arrivals(events)
-        .writeStream.foreachBatch(_upsert_batch(root))
+        rows_and_user_counts(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(_upsert_batch(root))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     return root, writer
@@ -240,7 +250,7 @@ def watermarked_metrics(events: DataFrame) -> DataFrame:
     few bytes a user, where a state row for each user would take hundreds.
     """
     feed = F.col("kind") == "feed"
-    per_slice = events.groupBy("bucket", "kind", F.pmod(F.xxhash64("user_id"), F.lit(USER_SLICES)).alias("slice")).agg(
+    per_slice = events.groupBy("bucket", "kind", user_slice().alias("slice")).agg(
         F.count(F.lit(1)).alias("n"),
         F.collect_set("user_id").alias("users"),
         F.count_if(feed & is_exact_action(F.col("action"), "like")).alias("likes"),

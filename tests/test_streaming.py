@@ -178,7 +178,7 @@ def _busy_bucket(spark, folder, users):
     messages.write.parquet(os.path.join(folder, "message_actions.parquet"))
 
 
-@pytest.mark.parametrize("job", [metrics.intraday_metrics_watermarked])
+@pytest.mark.parametrize("job", [metrics.intraday_metrics_watermarked, metrics.intraday_metrics_stream])
 def test_state_does_not_hold_a_row_for_each_user(spark, out_dir, job):
     users = 3000
     _busy_bucket(spark, out_dir, users)
