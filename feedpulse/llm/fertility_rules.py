@@ -97,7 +97,7 @@ def _token_metrics(vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[n
 def text_metrics(text: pa.Array, tokenizer_dir: str | None = None) -> pa.Array:
     """The ``METRICS`` of each text of a batch."""
     parts = []
-    for _, data, offsets in ta.slices(text):
+    for _, data, offsets in ta.slices(text, ta.SHORT_SLICE_BYTES):
         n = len(offsets) - 1
         words = ta.Segments(data, offsets, ta.IS_SPACE)
         tokens, byte_share, entropy = _token_metrics(word_pieces(tokenizer_dir, VOCABULARY), data, offsets)

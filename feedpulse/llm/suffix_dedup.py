@@ -16,6 +16,7 @@ them do, at the ends of a match, the strings are compared one by one.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +33,10 @@ GRAM = 8
 # Strings that start at least this far before their gram share the bytes between; the others share what follows it.
 AHEAD = 21
 DOCS_PER_SHARE = 16_000
+# Slices of text whose suffixes are dealt out together, so that rows stay long.
+SLICES_DEALT = ta.SLICE_BYTES // ta.SHORT_SLICE_BYTES
 STRETCHED = "_feedpulse_stretches"
+KEPT = "_feedpulse_kept"
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
 SUFFIXES = "share int, docs binary, counts binary, start binary, width binary, key binary"
@@ -141,8 +145,9 @@ class Levels:
         return index, Suffixes(*map(np.concatenate, zip(nothing, *self.known, strict=True)))
 
 
-def _dealt(found: Suffixes, shares: int) -> pa.RecordBatch:
+def _dealt(parts: list[Suffixes], shares: int) -> pa.RecordBatch:
     """One row per share, with documents stored once for all their suffixes in it."""
+    found = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
     share = (ta.mix64(found.key >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
     order = np.argsort(share, kind="stable")
     found, share = found.pick(order), share[order]
@@ -177,8 +182,8 @@ def _stretches(*parts: tuple[Suffixes, bool]) -> pa.Table:
 def _sample(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc = batch.column(0).to_numpy()
-        for at, data, offsets in ta.slices(batch.column(1)):
-            yield _dealt(sampled_suffixes(data, offsets, doc[at:]), shares)
+        for some in itertools.batched(ta.slices(batch.column(1), ta.SHORT_SLICE_BYTES), SLICES_DEALT):
+            yield _dealt([sampled_suffixes(data, offsets, doc[at:]) for at, data, offsets in some], shares)
 
 
 def _match_suffixes(table: pa.Table) -> pa.Table:
@@ -210,7 +215,7 @@ def _single_strings(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             owner = np.repeat(row[here], count)
             position = np.repeat(start[here] - np.cumsum(count) + count, count) + np.arange(count.sum())
             key = ta.mix64(_fingerprints(data)[MATCH][offsets[owner - at] + position])
-            yield _dealt(Suffixes(key, doc[owner], position, np.ones(len(key), np.int64)), shares)
+            yield _dealt([Suffixes(key, doc[owner], position, np.ones(len(key), np.int64))], shares)
 
 
 def _match_strings(table: pa.Table) -> pa.Table:
@@ -228,7 +233,7 @@ def _covered(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, start: np.n
 def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
     """What is left of each text without its stretches."""
     (row, start, width), left = _listed(stretches), []
-    for at, data, offsets in ta.slices(texts):
+    for at, data, offsets in ta.slices(texts, ta.SHORT_SLICE_BYTES):
         here = slice(*np.searchsorted(row, (at, at + len(offsets) - 1)))
         kept = ~_covered(data, offsets, row[here] - at, start[here], width[here])
         cuts, data = np.append(0, np.cumsum(kept))[offsets], data[kept].tobytes()
@@ -310,10 +315,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     # The whole rows move once, with what is to be cut out of them.
     joined = docs.join(stretches.select(F.col("doc_id").alias(OWN_ID), F.col("stretches").alias(STRETCHED)), OWN_ID, "left")
     repeats = F.col(STRETCHED).isNotNull()
-    # Only texts with something to cut go to Python.
-    kept = F.arrow_udf(_cut, "binary")(F.when(repeats, F.col("text")), F.col(STRETCHED))
-    shorter = F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("�"), F.lit(""))
-    texts = joined.withColumn("text", F.when(repeats, shorter).otherwise(F.col("text")))
+    # Only texts with something to cut go to Python. A column of its own, marked so that the last filter doesn't cut again.
+    kept = F.arrow_udf(_cut, "binary").asNondeterministic()(F.when(repeats, F.col("text")), F.col(STRETCHED))
+    shorter = F.replace(F.make_valid_utf8(F.col(KEPT).cast("string")), F.lit("�"), F.lit(""))
+    texts = joined.withColumn(KEPT, kept).withColumn("text", F.when(repeats, shorter).otherwise(F.col("text")))
     return texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*columns)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 # The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class ByteBpe:

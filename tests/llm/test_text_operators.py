@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -127,6 +128,30 @@ def test_common_passages_do_not_gather_candidates(spark):
     assert overlap_join.candidate_groups(agreeing, stands, 80).count() == 0
 
 
+def _peak(step):
+    """What ``step`` returns, and the most bytes that it held at a time."""
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_part_hashes_are_compared_in_little_memory():
+    numbers = np.random.default_rng(5).integers(10**6, size=(5_000, 400)).tolist()
+    texts = [" ".join(map(str, row)) for row in numbers]
+    texts[4_000:] = [text + " more" for text in texts[:1_000]]
+    batch = pa.record_batch({"doc_id": pa.array(range(5_000), pa.int64()), "text": texts})
+    dealt, most = _peak(lambda: list(overlap_join._deal(5, 80, 2, iter([batch]))))
+    assert most < 4 * batch.nbytes
+    for share in dealt[0].to_pylist():
+        table = pa.Table.from_pylist([share], dealt[0].schema)
+        ties, most = _peak(lambda table=table: overlap_join._agreeing(table))
+        assert most < 5 * table.nbytes
+        # Shortened hashes of other documents may agree by chance.
+        assert {(i + 4_000, i) for i in range(1_000)} <= set(zip(*ties.to_pydict().values(), strict=True))
+
+
 def _flat(text):
     data = np.frombuffer(text.encode(), np.uint8)
     return data, np.array([0, len(data)])
